@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import analysis, dashboard, reports, silver
+from carepulse.operators import analysis, dashboard, ingest, integrity, profiling, quality, reports, silver
 from carepulse.operators.gold import build_gold_monthly as _gold_from
-from carepulse.plans import pipeline
-from carepulse.session import work_dir
-from carepulse.sources.tables import provider_raw, staffing_raw
+from carepulse.plans import extracts, ingest_runs, pipeline
+from carepulse.session import cut_lineage, local_path, work_dir
+from carepulse.sources import archives, landed
+from carepulse.sources.tables import provider_raw, read_table, staffing_raw
 
 
 # ---------------------------------------------------------------- curated tables, in-plan
@@ -196,3 +197,129 @@ def approx_providers_by_state_month(spark: SparkSession, folder: str) -> DataFra
 
 def approx_hprd_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.approx_hprd_quantiles_by_state(silver_daily(spark, folder), silver_provider(spark, folder))
+
+
+# ---------------------------------------------------------------- profiling and quality
+
+def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_shape(staffing_raw(spark, folder))
+
+
+def profile_missing(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_missing(staffing_raw(spark, folder))
+
+
+def profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_duplicates(staffing_raw(spark, folder))
+
+
+def profile_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_dates(staffing_raw(spark, folder))
+
+
+def profile_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_cardinality(staffing_raw(spark, folder))
+
+
+def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_numeric(staffing_raw(spark, folder))
+
+
+def metric_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.metric_readiness(staffing_raw(spark, folder))
+
+
+def metric_sanity(spark: SparkSession, folder: str) -> DataFrame:
+    raw = staffing_raw(spark, folder)
+    daily = silver.build_silver_daily_staffing(raw)
+    gold = _gold_from(daily, silver_provider(spark, folder))
+    return quality.metric_sanity(raw, daily, silver.staffing_rejects(raw), gold)
+
+
+def relanded_file_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.relanded_file_impact(staffing_raw(spark, folder))
+
+
+# ---------------------------------------------------------------- landed files
+
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landed_files")
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded records of every landed CSV, materialised once in the shared checkpoint folder
+    so the decode is not repeated by each step that reads them."""
+    return cut_lineage(landed.csv_records(_landed(spark, folder)))
+
+
+def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.file_inventory(_landed(spark, folder))
+
+
+def find_source_files(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
+    return integrity.find_source_files(_landed(spark, folder), pattern)
+
+
+def csv_census(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.csv_census(_records(spark, folder))
+
+
+def scan_landed_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.data_records(_records(spark, folder))
+
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.schema_drift(_records(spark, folder))
+
+
+def profile_supporting_files(spark: SparkSession, folder: str) -> DataFrame:
+    profile = integrity.profile_supporting_files(_records(spark, folder))
+    return integrity.save_json(profile, work_dir(spark, "supporting_file_profile"))
+
+
+def staffing_extracts_to_daily(spark: SparkSession, folder: str) -> DataFrame:
+    daily, rejected = extracts.staffing_extracts_to_daily(_records(spark, folder))
+    rejected.write.mode("overwrite").parquet(work_dir(spark, "rejected_staffing_extracts"))
+    return daily
+
+
+def conform_directory_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.conform_directory_extracts(_records(spark, folder))
+
+
+def inspect_archives(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.inspect_archives(archives.archive_members(_landed(spark, folder)))
+
+
+def expand_archives(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.expand_archives(_landed(spark, folder), local_path(work_dir(spark, "expanded_archives")))
+
+
+def pick_provider_file(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.pick_provider_file(archives.archive_members(_landed(spark, folder)))
+
+
+# ---------------------------------------------------------------- ingestion
+
+def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
+    listing = read_table(spark, folder, "source_listing")
+    return ingest.detect_changes(ingest.run_rows(listing), read_table(spark, folder, "ingest_manifest"))
+
+
+def ingest_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the newest listing run to the manifest; the snapshot goes to a fresh folder."""
+    listing = read_table(spark, folder, "source_listing")
+    manifest = read_table(spark, folder, "ingest_manifest")
+    return ingest_runs.ingest_run(listing, manifest, work_dir(spark, "manifest_snapshots")).select(
+        *ingest.manifest_columns()
+    )
+
+
+def replay_ingest_runs(spark: SparkSession, folder: str) -> DataFrame:
+    listing = read_table(spark, folder, "source_listing")
+    manifest = read_table(spark, folder, "ingest_manifest")
+    return ingest_runs.replay_runs(listing, manifest, work_dir(spark, "manifest_replay"))
+
+
+def current_raw_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.current_raw_paths(read_table(spark, folder, "ingest_manifest"))

@@ -61,3 +61,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain path, for executor code that writes with Python file calls.
+
+    Such code needs a folder mounted at the same path on every executor.
+    """
+    return uri[len("file:"):] if uri.startswith("file:") else uri
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the cluster's file system client."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

@@ -25,3 +25,16 @@ def staffing_raw(spark: SparkSession, folder: str) -> DataFrame:
 def provider_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw facility directory records with their file and record number."""
     return read_table(spark, folder, "provider_info_raw")
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one table as a stream of its Parquet files.
+
+    The folder is watched for files named like the table (``<name>.parquet``, or the parts of a
+    folder of that name), so new landings of the table become new micro-batches.
+    """
+    schema = read_table(spark, folder, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
