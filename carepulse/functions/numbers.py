@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carepulse.functions.text import strip_ws
 
-# A plain decimal number with optional sign and exponent ('85', '-1', '12.5', '.5', '1e3'),
-# or an infinity word. Everything else (words, 'NaN', thousands commas, Java's '1d' suffix,
-# hex floats) is not a number, which keeps Spark's lenient string-to-double cast in check.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-INFINITY_PATTERN = r"(?i)^[+-]?(inf|infinity)$"
+# A plain decimal number with optional sign and exponent ('85', '-1', '12.5', '.5', '1e3') or
+# an infinity word, with optional outer whitespace. Everything else (words, 'NaN', thousands
+# commas, Java's '1d' suffix, hex floats) is not a number, which keeps Spark's lenient
+# string-to-double cast in check. One anchored pattern per value: the cast itself strips the
+# whitespace, so no separate trim is needed.
+NUMBER_PATTERN = r"^\s*[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))\s*$"
 
 
 def number_or_null(col: Column | str) -> Column:
-    """Text to double after stripping outer whitespace; unparseable text and NaN give NULL."""
-    c = strip_ws(F.col(col) if isinstance(col, str) else col)
-    return F.when(c.rlike(NUMBER_PATTERN) | c.rlike(INFINITY_PATTERN), c.try_cast("double"))
+    """Text to double ignoring outer whitespace; unparseable text and NaN give NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def number_or_zero(col: Column | str) -> Column:

@@ -26,14 +26,16 @@ def latest_batches(raw: DataFrame, path_col: str = "source_file", batch_col: str
     )
 
 
-def current_batch(raw: DataFrame, path_col: str = "source_file", batch_col: str = "batch_id") -> DataFrame:
+def current_batch(
+    raw: DataFrame, path_col: str = "source_file", batch_col: str = "batch_id", latest: DataFrame | None = None
+) -> DataFrame:
     """Records of the greatest batch id among the landings that share their file name.
 
-    One file can hold a large share of all records, so the per-file table is joined by
-    broadcast (after a size check) rather than by a shuffle on the file name, which would put a
-    whole file into one task.
+    One file can hold a large share of all records, so the per-file table (``latest``:
+    _file_name, _batch; computed when not given) is joined by broadcast after a size check
+    rather than by a shuffle on the file name, which would put a whole file into one task.
     """
-    latest = broadcast_if_small(latest_batches(raw, path_col, batch_col))
+    latest = broadcast_if_small(latest if latest is not None else latest_batches(raw, path_col, batch_col))
     keyed = raw.withColumn("_file_name", file_name_of(path_col))
     cond = (keyed["_file_name"] == latest["_file_name"]) & (keyed[batch_col] == latest["_batch"])
     return keyed.join(latest, cond, "left_semi").drop("_file_name")

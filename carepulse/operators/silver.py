@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carepulse.functions import (
     calendar_columns,
     clean_text,
+    file_name_of,
     guarded_ratio,
     normalize_header,
     number_or_null,
@@ -101,16 +102,47 @@ def daily_rows(records: DataFrame, fallbacks: dict[str, bool] | None = None, kee
     )
 
 
+def landing_profile(raw: DataFrame, roles: Sequence[str] = METRIC_ROLES) -> DataFrame:
+    """One row per file name and batch: record count and the role-total sums of that landing.
+
+    A single partial aggregate over the raw records; its output has one row per landing, so
+    the current-batch choice and the first half of the role-total rule come from this small
+    table instead of further passes over the records.
+    """
+    aggs = [F.count("*").alias("records")] + [F.sum(_hours(raw, f"Hrs_{r}")).alias(f"t_{r}") for r in roles]
+    return raw.groupBy(file_name_of("source_file").alias("_file_name"), F.col("batch_id").alias("_batch")).agg(*aggs)
+
+
+def latest_from_profile(profile_rows) -> dict[str, str]:
+    """File name -> greatest batch id, from landing_profile rows."""
+    latest: dict[str, str] = {}
+    for r in profile_rows:
+        if r["_file_name"] not in latest or r["_batch"] > latest[r["_file_name"]]:
+            latest[r["_file_name"]] = r["_batch"]
+    return latest
+
+
 def build_silver_daily_staffing(raw: DataFrame, role_total_fallback: bool = True) -> DataFrame:
     """The daily staffing table from raw staffing records.
 
     Keeps the current landing of each file, types every field without throwing, applies the
     table-wide role-total rule, drops records whose work date does not parse and keeps repeated
-    records. No shuffle touches the fact rows: the only exchange is the small per-file batch
-    table, broadcast into the scan.
+    records. One small aggregate pass (one row per landing) decides the current batches and
+    which role totals sum to zero; only then, and only for such roles, a second pass sums their
+    employed and contracted hours. The fact rows are typed in a single scan with the batch
+    choice broadcast into it, and are never shuffled.
     """
-    current = current_batch(raw).select(*[c for c in raw.columns if c not in ("source_file", "batch_id")])
-    fallbacks = role_total_fallbacks(current) if role_total_fallback else {}
+    spark = raw.sparkSession
+    profile_rows = landing_profile(raw).collect()  # one row per landed file and batch
+    latest = latest_from_profile(profile_rows)
+    latest_df = spark.createDataFrame(sorted(latest.items()), "_file_name string, _batch string")
+    current = current_batch(raw, latest=latest_df).select(*[c for c in raw.columns if c not in ("source_file", "batch_id")])
+    fallbacks: dict[str, bool] = {}
+    if role_total_fallback:
+        current_rows = [r for r in profile_rows if latest[r["_file_name"]] == r["_batch"]]
+        zero = [role for role in METRIC_ROLES if sum((r[f"t_{role}"] or 0.0) for r in current_rows) == 0.0]
+        if zero:
+            fallbacks = role_total_fallbacks(current, zero)
     return daily_rows(current, fallbacks).select(*DAILY_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # Largest number of rows a join side may have before it is broadcast to every executor.
 # Dimension tables (facilities, files, dates) are checked against this bound at run time;
 # larger sides are joined by a shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,15 +42,18 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a join side for broadcast only when it provably holds at most ``max_rows`` rows.
+    """Broadcast a join side only when it provably holds at most ``max_rows`` rows.
 
-    The check runs a bounded count (it stops after ``max_rows + 1`` rows) over the side, which
-    is expected to be an already-reduced table such as a dimension or a per-file aggregate.
-    Beyond the bound the side is returned unchanged and Spark plans a shuffle join, where
-    adaptive execution can still split skewed partitions.
+    The side is expected to be an already-reduced table (a dimension, a per-file aggregate).
+    It is computed once: at most ``max_rows + 1`` rows are fetched, and when that proves it
+    small it is returned as a local relation marked for broadcast, so the plans that join it
+    never recompute it. Beyond the bound the side is returned unchanged and Spark plans a
+    shuffle join, where adaptive execution can still split skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
