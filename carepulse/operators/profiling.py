@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carepulse.functions import number_or_null, number_or_zero, parse_work_date, round_half_away, strip_ws
 from carepulse.functions.dates import SERIAL_EPOCH, SERIAL_MAX, SERIAL_MIN, work_date_text
 from carepulse.schemas import METRIC_ROLES, ROLE_TOTAL_COLUMNS
+from carepulse.session import spread
 
 # Texts read as a missing value when profiling (after stripping outer whitespace).
 MISSING_WORDS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan"]
@@ -47,7 +48,7 @@ def is_missing(c: Column, words: Sequence[str] = MISSING_WORDS) -> Column:
 def profile_missing(raw: DataFrame, words: Sequence[str] = MISSING_WORDS) -> DataFrame:
     """Missing count and share per column, most missing first, in one pass over the table."""
     cols = source_columns(raw)
-    counts = raw.agg(
+    counts = spread(raw.select(*[_q(c) for c in cols])).agg(
         F.count("*").alias("_n"), *[F.count_if(is_missing(_q(c), words)).alias(f"m{i}") for i, c in enumerate(cols)]
     )
     entries = F.array(*[
@@ -84,6 +85,7 @@ def profile_dates(raw: DataFrame, column: str = "WorkDate", share: float = 0.8)
     build's per-row rule). The statistics of all three readings come from one aggregate pass,
     and the detected format then picks its own.
     """
+    raw = spread(raw.select(_q(column)))
     v = work_date_text(_q(column))
     eight = v.rlike(r"^[0-9]{8}$")
     as_eight = F.when(eight, F.try_to_date(v, "yyyyMMdd"))
@@ -137,6 +139,7 @@ def profile_cardinality(raw: DataFrame) -> DataFrame:
 def profile_numeric(raw: DataFrame, columns: Sequence[str] = ("MDScensus", *ROLE_TOTAL_COLUMNS)) -> DataFrame:
     """Range, mean and zero, negative and missing counts of census and role totals, one pass."""
     present = [c for c in columns if c in raw.columns]
+    raw = spread(raw.select(*[_q(c) for c in present]))
     stats = []
     for c in present:
         x = number_or_null(_q(c))
@@ -154,6 +157,7 @@ def profile_numeric(raw: DataFrame, columns: Sequence[str] = ("MDScensus", *ROLE
 
 def metric_readiness(raw: DataFrame) -> DataFrame:
     """Records usable for per-resident metrics: census and nurse-hour counts in one pass."""
+    raw = spread(raw.select("MDScensus", *[f"Hrs_{r}" for r in METRIC_ROLES]))
     census = number_or_null(F.col("MDScensus"))
     hours = sum((number_or_zero(_q(f"Hrs_{r}")) for r in METRIC_ROLES[1:]), number_or_zero(_q(f"Hrs_{METRIC_ROLES[0]}")))
     return raw.agg(

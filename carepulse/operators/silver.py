@@ -19,6 +19,7 @@ from carepulse.functions import (
     strip_ws,
 )
 from carepulse.operators.batches import current_batch
+from carepulse.session import spread
 from carepulse.schemas import (
     DAILY_COLUMNS,
     DATE_COLUMNS,
@@ -65,6 +66,7 @@ def daily_rows(records: DataFrame, fallbacks: dict[str, bool] | None = None, kee
     ``keep`` are carried through after the daily columns.
     """
     require_columns(records, REQUIRED_STAFFING_COLUMNS, "staffing input")
+    records = spread(records)
     fallbacks = fallbacks or {}
     role_hours = {}
     for role in METRIC_ROLES:
@@ -110,6 +112,8 @@ def landing_profile(raw: DataFrame, roles: Sequence[str] = METRIC_ROLES) -> Data
     table instead of further passes over the records.
     """
     aggs = [F.count("*").alias("records")] + [F.sum(_hours(raw, f"Hrs_{r}")).alias(f"t_{r}") for r in roles]
+    cols = ["source_file", "batch_id"] + [f"Hrs_{r}" for r in roles if f"Hrs_{r}" in raw.columns]
+    raw = spread(raw.select(*cols))
     return raw.groupBy(file_name_of("source_file").alias("_file_name"), F.col("batch_id").alias("_batch")).agg(*aggs)
 
 

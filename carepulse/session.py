@@ -79,3 +79,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work, when needed.
+
+    A scan yields one task per file split; a small input held in a few large row groups can
+    yield fewer tasks than the cluster has cores, leaving most of them idle while text is
+    parsed. Only then are the rows dealt round-robin over the cores (a cheap shuffle of a small
+    input). A large input already has many splits and is left untouched, so no shuffle is added
+    where it would cost the most.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
