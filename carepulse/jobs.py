@@ -323,3 +323,13 @@ def replay_ingest_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_raw_paths(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.current_raw_paths(read_table(spark, folder, "ingest_manifest"))
+
+
+def integrity_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """The download checks over the landed files, one row per check (reported, not raised)."""
+    records = _records(spark, folder)
+    files = _landed(spark, folder)
+    return integrity.integrity_gate(
+        files, extracts.schema_drift(records),
+        archives.inspect_archives(archives.archive_members(files)),
+    )
