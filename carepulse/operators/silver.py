@@ -126,6 +126,25 @@ def latest_from_profile(profile_rows) -> dict[str, str]:
     return latest
 
 
+def current_landing_fallbacks(raw: DataFrame, profile_rows, latest: dict[str, str]) -> dict[str, bool]:
+    """The role-total rule over the landings chosen in ``latest`` (file name -> batch id).
+
+    The role totals come from the landing profile; only roles whose totals sum to zero need
+    their employed and contracted hours summed, in one more pass over those landings' records.
+    """
+    chosen = [r for r in profile_rows if latest.get(r["_file_name"]) == r["_batch"]]
+    zero = [role for role in METRIC_ROLES if sum((r[f"t_{role}"] or 0.0) for r in chosen) == 0.0]
+    if not zero:
+        return {}
+    current = current_batch(raw, latest=latest_table(raw.sparkSession, latest))
+    return role_total_fallbacks(current, zero)
+
+
+def latest_table(spark, latest: dict[str, str]) -> DataFrame:
+    """A small local table (_file_name, _batch) of the chosen landing per file."""
+    return spark.createDataFrame(sorted(latest.items()), "_file_name string, _batch string")
+
+
 def build_silver_daily_staffing(raw: DataFrame, role_total_fallback: bool = True) -> DataFrame:
     """The daily staffing table from raw staffing records.
 
@@ -136,18 +155,12 @@ def build_silver_daily_staffing(raw: DataFrame, role_total_fallback: bool = True
     employed and contracted hours. The fact rows are typed in a single scan with the batch
     choice broadcast into it, and are never shuffled.
     """
-    spark = raw.sparkSession
     profile_rows = landing_profile(raw).collect()  # one row per landed file and batch
     latest = latest_from_profile(profile_rows)
-    latest_df = spark.createDataFrame(sorted(latest.items()), "_file_name string, _batch string")
-    current = current_batch(raw, latest=latest_df).select(*[c for c in raw.columns if c not in ("source_file", "batch_id")])
-    fallbacks: dict[str, bool] = {}
-    if role_total_fallback:
-        current_rows = [r for r in profile_rows if latest[r["_file_name"]] == r["_batch"]]
-        zero = [role for role in METRIC_ROLES if sum((r[f"t_{role}"] or 0.0) for r in current_rows) == 0.0]
-        if zero:
-            fallbacks = role_total_fallbacks(current, zero)
-    return daily_rows(current, fallbacks).select(*DAILY_COLUMNS)
+    fallbacks = current_landing_fallbacks(raw, profile_rows, latest) if role_total_fallback else {}
+    current = current_batch(raw, latest=latest_table(raw.sparkSession, latest))
+    cols = [c for c in raw.columns if c not in ("source_file", "batch_id")]
+    return daily_rows(current.select(*cols), fallbacks).select(*DAILY_COLUMNS)
 
 
 def staffing_rejects(raw: DataFrame) -> DataFrame:

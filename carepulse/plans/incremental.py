@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 from carepulse.functions import file_name_of, parse_work_date, strip_ws
 from carepulse.operators.batches import current_batch
 from carepulse.operators.gold import build_gold_monthly
-from carepulse.operators.silver import daily_rows, role_total_fallbacks
+from carepulse.operators.silver import (
+    current_landing_fallbacks,
+    daily_rows,
+    landing_profile,
+    latest_from_profile,
+    latest_table,
+)
 from carepulse.schemas import DAILY_COLUMNS, GOLD_COLUMNS
-from carepulse.session import broadcast_if_small
+from carepulse.session import broadcast_if_small, cut_lineage
 
 KEY = ["provider_id", "year_month"]
 
@@ -73,14 +79,15 @@ def _null_safe_equal(a: DataFrame, b: DataFrame, cols: list[str], tolerance: flo
     return cond
 
 
-def affected_keys(raw_upto: DataFrame, new_batch: str) -> DataFrame:
-    """Facility-months whose rows can change when ``new_batch`` is added.
+def affected_keys(raw_upto: DataFrame, touched_files: list[str]) -> DataFrame:
+    """Facility-months whose rows can change when a batch touching ``touched_files`` is added.
 
     Every file landed in the new batch replaces its older landings, so the keys are those of
-    all records (any batch up to the new one) of the files the new batch touches.
+    all records (any batch up to the new one) of those files.
     """
-    files = raw_upto.where(F.col("batch_id") == new_batch).select(file_name_of("source_file").alias("_f")).distinct()
-    touched = raw_upto.join(broadcast_if_small(files), file_name_of("source_file") == F.col("_f"), "left_semi")
+    spark = raw_upto.sparkSession
+    files = F.broadcast(spark.createDataFrame([(f,) for f in sorted(touched_files)], "_f string"))
+    touched = raw_upto.join(files, file_name_of("source_file") == F.col("_f"), "left_semi")
     d = parse_work_date(F.col("WorkDate"))
     return touched.select(
         strip_ws(F.col("PROVNUM")).alias("provider_id"), F.date_format(d, "yyyy-MM").alias("year_month")
@@ -118,25 +125,30 @@ def merge_batch(raw: DataFrame, provider: DataFrame, store: str, new_batch: str)
     """Merge the staffing batch ``new_batch`` into the gold store and return the whole table.
 
     The result equals the gold table built from all records with batch_id up to ``new_batch``.
-    When adding the batch flips the table-wide role-total rule, every facility-month is
-    recomputed; otherwise only the facility-months of the files the batch touches are.
+    One landing profile (one row per file and batch) gives the current landings and the
+    role-total rule both before and after the batch. When adding the batch flips that rule,
+    every facility-month is recomputed; otherwise only those of the files the batch touches.
     """
     spark = raw.sparkSession
-    before_raw = raw.where(F.col("batch_id") < new_batch)
     upto_raw = raw.where(F.col("batch_id") <= new_batch)
-    cols = [c for c in raw.columns if c not in ("source_file", "batch_id")]
+    profile_rows = landing_profile(upto_raw).collect()  # one row per landed file and batch
+    before_rows = [r for r in profile_rows if r["_batch"] < new_batch]
+    latest_after = latest_from_profile(profile_rows)
+    latest_before = latest_from_profile(before_rows)
+    flags_after = current_landing_fallbacks(upto_raw, profile_rows, latest_after)
+    flags_before = current_landing_fallbacks(upto_raw, before_rows, latest_before)
 
-    current_upto = current_batch(upto_raw).select(*cols)
-    flags_after = role_total_fallbacks(current_upto)
-    flags_before = role_total_fallbacks(current_batch(before_raw).select(*cols))
+    cols = [c for c in raw.columns if c not in ("source_file", "batch_id")]
+    current_upto = current_batch(upto_raw, latest=latest_table(spark, latest_after)).select(*cols)
     daily = daily_rows(current_upto, flags_after).select(*DAILY_COLUMNS)
 
     stored = read_current(spark, store)
+    touched = sorted({r["_file_name"] for r in profile_rows if r["_batch"] == new_batch})
     if stored is None or flags_after != flags_before:
         keys = None
         fresh = build_gold_monthly(daily, provider)
     else:
-        keys = affected_keys(upto_raw, new_batch)
+        keys = cut_lineage(affected_keys(upto_raw, touched))
         k = broadcast_if_small(keys)
         fresh = build_gold_monthly(daily.join(k, [daily[c].eqNullSafe(k[c]) for c in KEY], "left_semi"), provider)
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.session import spread
+
 MEMBER_SCHEMA = (
     "archive_path string, can_open boolean, member_index int, member_name string, is_dir boolean, "
     "size_bytes long, readable boolean"
@@ -63,9 +65,8 @@ def _member_lister():
 
 def archive_members(landed: DataFrame) -> DataFrame:
     """Every member of every landed ZIP archive, in directory order, with an integrity flag."""
-    archives = zip_files(landed).select("path", "content")
-    n = archives.sparkSession.sparkContext.defaultParallelism
-    return archives.repartition(n, "path").mapInPandas(_member_lister(), MEMBER_SCHEMA)
+    archives = spread(zip_files(landed).select("path", "content"))
+    return archives.mapInPandas(_member_lister(), MEMBER_SCHEMA)
 
 
 def inspect_archives(members: DataFrame) -> DataFrame:
