@@ -333,3 +333,11 @@ def integrity_gate(spark: SparkSession, folder: str) -> DataFrame:
         files, extracts.schema_drift(records),
         archives.inspect_archives(archives.archive_members(files)),
     )
+
+
+def role_mix_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.role_mix_by_state_month(silver_daily(spark, folder), silver_provider(spark, folder))
+
+
+def state_peer_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.state_peer_rank(gold_monthly(spark, folder))

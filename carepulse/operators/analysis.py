@@ -272,3 +272,47 @@ def approx_hprd_quantiles_by_state(daily: DataFrame, provider: DataFrame, accura
     return rows.groupBy("state").agg(F.count("*").alias("n"), q.alias("_q")).select(
         "state", "n", F.col("_q")[0].alias("p50_hprd"), F.col("_q")[1].alias("p90_hprd")
     )
+
+
+def role_mix_by_state_month(daily: DataFrame, provider: DataFrame) -> DataFrame:
+    """Staffing composition per state and month: each role's share of nurse hours, and the
+    contracted share, as ratios of summed hours (NULL when the month has no nurse hours).
+
+    Daily rows take their state from the facility directory (a checked broadcast); rows of
+    facilities missing from the directory are left out. All sums are partial aggregates.
+    """
+    states = broadcast_if_small(provider.select("provider_id", "state"))
+    rows = daily.join(states, "provider_id", "inner").where(F.col("state").isNotNull())
+    agg = rows.groupBy("state", "year_month").agg(
+        F.count("*").alias("daily_rows"),
+        F.sum("total_nurse_hours").alias("total_nurse_hours"),
+        F.sum("rn_hours").alias("_rn"),
+        F.sum("lpn_hours").alias("_lpn"),
+        F.sum("cna_hours").alias("_cna"),
+        F.sum("contract_nurse_hours").alias("_ctr"),
+    )
+    total = F.col("total_nurse_hours")
+    return agg.select(
+        "state", "year_month", "daily_rows", "total_nurse_hours",
+        guarded_ratio(F.col("_rn"), total).alias("rn_share"),
+        guarded_ratio(F.col("_lpn"), total).alias("lpn_share"),
+        guarded_ratio(F.col("_cna"), total).alias("cna_share"),
+        guarded_ratio(F.col("_ctr"), total).alias("contract_share"),
+    )
+
+
+def state_peer_rank(gold: DataFrame) -> DataFrame:
+    """Each facility-month's standing among facilities of its state in the same month.
+
+    percentile is the percent rank (0 lowest, 1 highest) of the month's staffing per resident
+    day among the state's facility-months with a value; ties share a rank. A window per state
+    and month holds at most the state's facilities, never a whole table.
+    """
+    hprd = "avg_total_nurse_hours_per_resident_day"
+    rated = gold.where(F.col("state").isNotNull() & F.col(hprd).isNotNull() & _has_id())
+    w = Window.partitionBy("state", "year_month").orderBy(F.col(hprd))
+    return rated.select(
+        "provider_id", "year_month", "state", hprd,
+        F.percent_rank().over(w).alias("percentile"),
+        F.count("*").over(Window.partitionBy("state", "year_month")).alias("peers"),
+    )

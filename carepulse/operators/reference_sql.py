@@ -424,3 +424,22 @@ WHERE processing_status IN ('SUCCESS', 'SKIPPED') AND raw_path IS NOT NULL"""
 APPROX_PROVIDERS_BY_STATE_MONTH = CURATED_TABLES_CTE + """
 SELECT state, year_month, CAST(count(DISTINCT provider_id) AS DOUBLE) AS approx_providers
 FROM gold WHERE state IS NOT NULL GROUP BY state, year_month"""
+
+ROLE_MIX_BY_STATE_MONTH = CURATED_TABLES_CTE + """
+SELECT p.state, s.year_month, count(*) AS daily_rows, sum(s.total_nurse_hours) AS total_nurse_hours,
+  CASE WHEN sum(s.total_nurse_hours) > 0 THEN sum(s.rn_hours) / sum(s.total_nurse_hours) END AS rn_share,
+  CASE WHEN sum(s.total_nurse_hours) > 0 THEN sum(s.lpn_hours) / sum(s.total_nurse_hours) END AS lpn_share,
+  CASE WHEN sum(s.total_nurse_hours) > 0 THEN sum(s.cna_hours) / sum(s.total_nurse_hours) END AS cna_share,
+  CASE WHEN sum(s.total_nurse_hours) > 0 THEN sum(s.contract_nurse_hours) / sum(s.total_nurse_hours) END
+    AS contract_share
+FROM silver_daily s JOIN silver_provider p ON s.provider_id = p.provider_id
+WHERE p.state IS NOT NULL GROUP BY p.state, s.year_month"""
+
+STATE_PEER_RANK = CURATED_TABLES_CTE + """
+SELECT provider_id, year_month, state, avg_total_nurse_hours_per_resident_day,
+  percent_rank() OVER (PARTITION BY state, year_month ORDER BY avg_total_nurse_hours_per_resident_day)
+    AS percentile,
+  count(*) OVER (PARTITION BY state, year_month) AS peers
+FROM gold
+WHERE state IS NOT NULL AND avg_total_nurse_hours_per_resident_day IS NOT NULL
+  AND provider_id IS NOT NULL AND provider_id <> ''"""

@@ -42,6 +42,8 @@ CASES = {
     "daily_bed_utilization": ref.DAILY_BED_UTILIZATION,
     "calendar_extended": ref.CALENDAR_EXTENDED,
     "export_gold_sample": ref.EXPORT_GOLD_SAMPLE,
+    "role_mix_by_state_month": ref.ROLE_MIX_BY_STATE_MONTH,
+    "state_peer_rank": ref.STATE_PEER_RANK,
     "relanded_file_impact": ref.RELANDED_FILE_IMPACT,
     "profile_duplicates": ref.PROFILE_DUPLICATES,
     "profile_cardinality": ref.PROFILE_CARDINALITY,
