@@ -38,7 +38,7 @@ def require_columns(df: DataFrame, required: Sequence[str], what: str) -> None:
         raise ValueError(f"{what} is missing required columns: {', '.join(missing)}")
 
 
-def _hours(df: DataFrame, name: str) -> Column:
+def hours_or_zero(df: DataFrame, name: str) -> Column:
     """An hours column as a number, NULL or unparseable as 0; an absent column is all 0."""
     return number_or_zero(F.col(f"`{name}`")) if name in df.columns else F.lit(0.0)
 
@@ -52,8 +52,8 @@ def role_total_fallbacks(records: DataFrame, roles: Sequence[str] = METRIC_ROLES
     """
     aggs = []
     for role in roles:
-        aggs.append(F.sum(_hours(records, f"Hrs_{role}")).alias(f"t_{role}"))
-        aggs.append(F.sum(_hours(records, f"Hrs_{role}_emp") + _hours(records, f"Hrs_{role}_ctr")).alias(f"p_{role}"))
+        aggs.append(F.sum(hours_or_zero(records, f"Hrs_{role}")).alias(f"t_{role}"))
+        aggs.append(F.sum(hours_or_zero(records, f"Hrs_{role}_emp") + hours_or_zero(records, f"Hrs_{role}_ctr")).alias(f"p_{role}"))
     row = records.agg(*aggs).first()
     return {role: bool((row[f"t_{role}"] or 0.0) == 0.0 and (row[f"p_{role}"] or 0.0) > 0.0) for role in roles}
 
@@ -70,10 +70,10 @@ def daily_rows(records: DataFrame, fallbacks: dict[str, bool] | None = None, kee
     fallbacks = fallbacks or {}
     role_hours = {}
     for role in METRIC_ROLES:
-        total = _hours(records, f"Hrs_{role}")
+        total = hours_or_zero(records, f"Hrs_{role}")
         if fallbacks.get(role):
-            total = _hours(records, f"Hrs_{role}_emp") + _hours(records, f"Hrs_{role}_ctr")
-        role_hours[role] = (total, _hours(records, f"Hrs_{role}_ctr"))
+            total = hours_or_zero(records, f"Hrs_{role}_emp") + hours_or_zero(records, f"Hrs_{role}_ctr")
+        role_hours[role] = (total, hours_or_zero(records, f"Hrs_{role}_ctr"))
 
     rn, lpn, cna = (role_hours[r][0] for r in METRIC_ROLES)
     rn_c, lpn_c, cna_c = (role_hours[r][1] for r in METRIC_ROLES)
@@ -111,7 +111,7 @@ def landing_profile(raw: DataFrame, roles: Sequence[str] = METRIC_ROLES) -> Data
     the current-batch choice and the first half of the role-total rule come from this small
     table instead of further passes over the records.
     """
-    aggs = [F.count("*").alias("records")] + [F.sum(_hours(raw, f"Hrs_{r}")).alias(f"t_{r}") for r in roles]
+    aggs = [F.count("*").alias("records")] + [F.sum(hours_or_zero(raw, f"Hrs_{r}")).alias(f"t_{r}") for r in roles]
     cols = ["source_file", "batch_id"] + [f"Hrs_{r}" for r in roles if f"Hrs_{r}" in raw.columns]
     raw = spread(raw.select(*cols))
     return raw.groupBy(file_name_of("source_file").alias("_file_name"), F.col("batch_id").alias("_batch")).agg(*aggs)
@@ -177,7 +177,7 @@ def employed_hours(raw: DataFrame) -> DataFrame:
     rows = current.select(
         strip_ws(F.col("PROVNUM")).alias("provider_id"),
         parse_work_date(F.col("WorkDate")).alias("work_date"),
-        *[_hours(current, f"Hrs_{r}_emp").alias(f"{r.lower()}_employed_hours") for r in METRIC_ROLES],
+        *[hours_or_zero(current, f"Hrs_{r}_emp").alias(f"{r.lower()}_employed_hours") for r in METRIC_ROLES],
     ).where(F.col("work_date").isNotNull())
     return rows.withColumn(
         "employed_nurse_hours",

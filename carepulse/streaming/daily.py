@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.functions import file_name_of, number_or_zero
-from carepulse.operators.silver import daily_rows
+from carepulse.functions import file_name_of
+from carepulse.operators.silver import daily_rows, hours_or_zero
 from carepulse.schemas import DAILY_COLUMNS, METRIC_ROLES
 from carepulse.session import broadcast_if_small, path_exists, work_dir
 from carepulse.sources.tables import read_table_stream
@@ -48,8 +48,8 @@ def _batch_sums(records: DataFrame) -> DataFrame:
     """Per file and batch: record count and the sums the role-total rule needs."""
     aggs = [F.count("*").alias("records")]
     for role in METRIC_ROLES:
-        aggs.append(F.sum(number_or_zero(F.col(f"Hrs_{role}"))).alias(f"t_{role}"))
-        aggs.append(F.sum(number_or_zero(F.col(f"Hrs_{role}_emp")) + number_or_zero(F.col(f"Hrs_{role}_ctr"))).alias(f"p_{role}"))
+        aggs.append(F.sum(hours_or_zero(records, f"Hrs_{role}")).alias(f"t_{role}"))
+        aggs.append(F.sum(hours_or_zero(records, f"Hrs_{role}_emp") + hours_or_zero(records, f"Hrs_{role}_ctr")).alias(f"p_{role}"))
     return records.groupBy("_file_name", "batch_id").agg(*aggs)
 
 
