@@ -19,7 +19,7 @@ from carepulse.functions import (
     strip_ws,
 )
 from carepulse.operators.batches import current_batch
-from carepulse.session import spread
+from carepulse.session import cut_lineage, spread
 from carepulse.schemas import (
     DAILY_COLUMNS,
     DATE_COLUMNS,
@@ -145,6 +145,18 @@ def latest_table(spark, latest: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(sorted(latest.items()), "_file_name string, _batch string")
 
 
+# Most landings (file and batch pairs) whose profile is gathered on the driver; beyond it the
+# batch choice and the role-total rule are worked out with distributed aggregates instead.
+PROFILE_ROW_LIMIT = 100_000
+
+
+def _distributed_fallbacks(raw: DataFrame, profile: DataFrame, latest: DataFrame) -> dict[str, bool]:
+    chosen = profile.join(latest, ["_file_name", "_batch"], "left_semi")
+    row = chosen.agg(*[F.sum(f"t_{r}").alias(f"t_{r}") for r in METRIC_ROLES]).first()
+    zero = [r for r in METRIC_ROLES if (row[f"t_{r}"] or 0.0) == 0.0]
+    return role_total_fallbacks(current_batch(raw, latest=latest), zero) if zero else {}
+
+
 def build_silver_daily_staffing(raw: DataFrame, role_total_fallback: bool = True) -> DataFrame:
     """The daily staffing table from raw staffing records.
 
@@ -153,13 +165,21 @@ def build_silver_daily_staffing(raw: DataFrame, role_total_fallback: bool = True
     records. One small aggregate pass (one row per landing) decides the current batches and
     which role totals sum to zero; only then, and only for such roles, a second pass sums their
     employed and contracted hours. The fact rows are typed in a single scan with the batch
-    choice broadcast into it, and are never shuffled.
+    choice broadcast into it, and are never shuffled. A landing history too long to gather on
+    the driver is handled with the same aggregates kept distributed.
     """
-    profile_rows = landing_profile(raw).collect()  # one row per landed file and batch
-    latest = latest_from_profile(profile_rows)
-    fallbacks = current_landing_fallbacks(raw, profile_rows, latest) if role_total_fallback else {}
-    current = current_batch(raw, latest=latest_table(raw.sparkSession, latest))
     cols = [c for c in raw.columns if c not in ("source_file", "batch_id")]
+    profile = landing_profile(raw)
+    profile_rows = profile.limit(PROFILE_ROW_LIMIT + 1).collect()  # one row per landed file and batch
+    if len(profile_rows) <= PROFILE_ROW_LIMIT:
+        latest = latest_from_profile(profile_rows)
+        fallbacks = current_landing_fallbacks(raw, profile_rows, latest) if role_total_fallback else {}
+        latest_df = latest_table(raw.sparkSession, latest)
+    else:
+        profile = cut_lineage(profile)
+        latest_df = profile.groupBy("_file_name").agg(F.max("_batch").alias("_batch"))
+        fallbacks = _distributed_fallbacks(raw, profile, latest_df) if role_total_fallback else {}
+    current = current_batch(raw, latest=latest_df)
     return daily_rows(current.select(*cols), fallbacks).select(*DAILY_COLUMNS)
 
 

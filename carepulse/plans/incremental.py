@@ -53,17 +53,44 @@ def write_version(changes: DataFrame, store: str, version: int) -> None:
     changes.select(*GOLD_COLUMNS, "_deleted").write.mode("errorifexists").parquet(f"{store.rstrip('/')}/version={version}")
 
 
+def _is_base(spark: SparkSession, store: str, version: int) -> bool:
+    p, fs = _fs(spark, f"{store.rstrip('/')}/version={version}/_BASE")
+    return bool(fs.exists(p))
+
+
 def read_current(spark: SparkSession, store: str) -> DataFrame | None:
-    """The current gold table of a store: newest row per key, tombstones removed."""
+    """The current gold table of a store: newest row per key, tombstones removed.
+
+    Only versions from the newest complete base (a compacted full copy) onward are read.
+    """
     vs = versions(spark, store)
     if not vs:
         return None
+    bases = [v for v in vs if _is_base(spark, store, v)]
+    if bases:
+        vs = [v for v in vs if v >= bases[-1]]
     paths = [f"{store.rstrip('/')}/version={v}" for v in vs]
     rows = spark.read.option("basePath", store).parquet(*paths)
     latest = rows.groupBy(*KEY).agg(F.max_by(F.struct(*GOLD_COLUMNS[2:], "_deleted"), F.col("version")).alias("_r"))
     return latest.where(~F.col("_r._deleted")).select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in GOLD_COLUMNS[2:]])
 
 
+def compact(spark: SparkSession, store: str) -> int | None:
+    """Write the current table as a new full version marked as a base, so later reads start
+    there instead of merging every version since the first. Older versions stay untouched
+    (readers holding them keep working); they can be expired by the store's owner.
+    Returns the new version number, or None for an empty store.
+    """
+    current = read_current(spark, store)
+    if current is None:
+        return None
+    version = versions(spark, store)[-1] + 1
+    write_version(current.withColumn("_deleted", F.lit(False)), store, version)
+    p, fs = _fs(spark, f"{store.rstrip('/')}/version={version}/_BASE")
+    fs.create(p).close()
+    return version
+
+
 def _null_safe_equal(a: DataFrame, b: DataFrame, cols: list[str], tolerance: float = 0.0) -> Column:
     """Null-safe equality of the named columns; doubles may differ by a relative ``tolerance``,
     since sums of doubles can differ in their last bits with the order of addition."""

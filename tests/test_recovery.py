@@ -71,3 +71,23 @@ def test_merge_deletes_vanished_facility_months(spark, tmp_path):
     assert normalized(got.collect()) == normalized(build_gold_monthly(build_silver_daily_staffing(raw), provider).collect())
     changed = {(r["provider_id"], r["_deleted"]) for r in spark.read.parquet(f"{store}/version=1").collect()}
     assert changed == {("A", True), ("B", False)}  # facility C's month was not rewritten
+
+
+def test_compaction_keeps_the_table(spark, tmp_path):
+    raw = spark.createDataFrame(BATCH1 + BATCH2, SCHEMA)
+    provider = _provider(spark)
+    store = str(tmp_path / "gold")
+    before = build_gold_monthly(build_silver_daily_staffing(raw.where(F.col("batch_id") < "2")), provider)
+    incremental.write_version(before.withColumn("_deleted", F.lit(False)), store, 0)
+    merged = normalized(incremental.merge_batch(raw, provider, store, "2").collect())
+    assert incremental.compact(spark, store) == 2
+    assert normalized(incremental.read_current(spark, store).collect()) == merged
+
+
+def test_long_landing_history_takes_the_distributed_path(spark, monkeypatch):
+    from carepulse.operators import silver
+
+    raw = spark.createDataFrame(BATCH1 + BATCH2, SCHEMA)
+    want = normalized(build_silver_daily_staffing(raw).collect())
+    monkeypatch.setattr(silver, "PROFILE_ROW_LIMIT", 1)
+    assert normalized(silver.build_silver_daily_staffing(raw).collect()) == want
