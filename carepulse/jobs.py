@@ -98,34 +98,36 @@ def report_top_bed_utilization(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_bed_utilization(gold_monthly(spark, folder))
 
 
-# ---------------------------------------------------------------- dashboard views (default filter)
+# ---------------------------------------------------------------- dashboard views
+# ``states``: None selects the ten alphabetically first states, [] keeps every row;
+# ``search``: a case-insensitive regular expression (or literal text with mode='literal').
 
 def dashboard_state_options(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.state_options(gold_monthly(spark, folder))
 
 
-def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.kpis(dashboard.filter_gold(gold_monthly(spark, folder)))
+def dashboard_kpis(spark: SparkSession, folder: str, states=None, search: str = "", mode: str = "regex") -> DataFrame:
+    return dashboard.kpis(dashboard.filter_gold(gold_monthly(spark, folder), states, search, mode))
 
 
-def dashboard_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.monthly_trend(dashboard.filter_gold(gold_monthly(spark, folder)))
+def dashboard_monthly_trend(spark: SparkSession, folder: str, states=None, search: str = "", mode: str = "regex") -> DataFrame:
+    return dashboard.monthly_trend(dashboard.filter_gold(gold_monthly(spark, folder), states, search, mode))
 
 
-def dashboard_state_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.state_summary(dashboard.filter_gold(gold_monthly(spark, folder)))
+def dashboard_state_summary(spark: SparkSession, folder: str, states=None, search: str = "", mode: str = "regex") -> DataFrame:
+    return dashboard.state_summary(dashboard.filter_gold(gold_monthly(spark, folder), states, search, mode))
 
 
-def dashboard_lowest_staffing(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.lowest_staffing(dashboard.filter_gold(gold_monthly(spark, folder)))
+def dashboard_lowest_staffing(spark: SparkSession, folder: str, states=None, search: str = "", mode: str = "regex") -> DataFrame:
+    return dashboard.lowest_staffing(dashboard.filter_gold(gold_monthly(spark, folder), states, search, mode))
 
 
-def dashboard_contract_reliance(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.contract_reliance(dashboard.filter_gold(gold_monthly(spark, folder)))
+def dashboard_contract_reliance(spark: SparkSession, folder: str, states=None, search: str = "", mode: str = "regex") -> DataFrame:
+    return dashboard.contract_reliance(dashboard.filter_gold(gold_monthly(spark, folder), states, search, mode))
 
 
-def dashboard_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.preview(dashboard.filter_gold(gold_monthly(spark, folder)))
+def dashboard_preview(spark: SparkSession, folder: str, states=None, search: str = "", mode: str = "regex") -> DataFrame:
+    return dashboard.preview(dashboard.filter_gold(gold_monthly(spark, folder), states, search, mode))
 
 
 def search_provider_name(spark: SparkSession, folder: str, text: str = "", mode: str = "regex") -> DataFrame:
