@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 # larger sides are joined by a shuffle instead.
 BROADCAST_ROW_LIMIT = 200_000
 
+_SHUFFLE = re.compile(r"Exchange (hashpartitioning|rangepartitioning|RoundRobinPartitioning|SinglePartition)")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -91,6 +94,10 @@ def spread(df: DataFrame) -> DataFrame:
     where it would cost the most.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
+    # A plan that already shuffles is as wide as its shuffle; asking it for its partition count
+    # would make adaptive execution run those shuffle stages early, so it is left alone.
+    if _SHUFFLE.search(df._jdf.queryExecution().executedPlan().toString()):
+        return df
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
