@@ -182,3 +182,94 @@ def test_supporting_profile_matches_python(spark, odd):
         empties = [(sum(1 for r in body if i >= len(r) or r[i] == ""), i) for i in range(len(header))]
         top = [header[i] for n, i in sorted(empties, key=lambda x: (-x[0], x[1])) if n > 0][:10]
         assert g["top_missing_columns"] == top
+
+
+def _norm(h: str) -> str:
+    import re
+
+    return re.sub(r"[^a-z0-9]+", "_", h.lower()).strip("_")
+
+
+ID_ALIASES = ["cms_certification_number_ccn", "federal_provider_number", "provider_id", "provnum", "ccn"]
+
+
+def test_directory_extracts_match_python(spark, sf001):
+    folder = os.path.join(os.path.dirname(sf001), "sf0.1")
+    files = _landed_rows(folder)
+    best = {}
+    for path, data in sorted(files.items()):
+        name = path.rsplit("/", 1)[-1]
+        if not _is_csv(path) or not name.startswith("provider_info_extract"):
+            continue
+        recs, _ = _records(data)
+        header = [_norm(h) for h in recs[0]]
+
+        def col(aliases, rec):
+            for a in aliases:
+                if a in header:
+                    i = len(header) - 1 - header[::-1].index(a)
+                    return rec[i] if i < len(rec) else None
+            return None
+
+        for no, rec in enumerate(recs[1:], start=1):
+            pid = col(ID_ALIASES, rec)
+            pid = pid.strip() if pid is not None else None
+            if not pid:
+                continue
+            key = (path, no)
+            if pid not in best or key < best[pid][0]:
+                best[pid] = (key, (col(["provider_name", "name"], rec) or "").strip(), path)
+    df = spark.read.parquet(os.path.join(folder, "landed_files.parquet"))
+    got = {r["provider_id"]: (r["provider_name"], r["source_path"]) for r in extracts.conform_directory_extracts(landed.csv_records(df)).collect()}
+    assert got == {k: (v[1], v[2]) for k, v in best.items()}
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_schema_drift_matches_python(spark, request, folder_name):
+    from carepulse.schemas import STAFFING_COLUMNS
+
+    folder = request.getfixturevalue(folder_name)
+    want = {}
+    for path, data in _landed_rows(folder).items():
+        if _is_csv(path):
+            recs, _ = _records(data)
+            if recs and "PROVNUM" in recs[0]:
+                header = recs[0]
+                missing = [c for c in STAFFING_COLUMNS if c not in header]
+                want[path] = (missing, [c for c in header if c not in STAFFING_COLUMNS], not missing)
+    df = spark.read.parquet(os.path.join(folder, "landed_files.parquet"))
+    got = {r["path"]: (r["missing_columns"], r["extra_columns"], r["passed"]) for r in extracts.schema_drift(landed.csv_records(df)).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_expand_archives_matches_python(spark, request, folder_name, tmp_path):
+    folder = request.getfixturevalue(folder_name)
+    want = {}
+    for path, data in _landed_rows(folder).items():
+        if not path.endswith(".zip"):
+            continue
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(data))
+            infos = zf.infolist()
+        except zipfile.BadZipFile:
+            want[(path, None)] = "unreadable"
+            continue
+        for info in infos:
+            if info.is_dir():
+                continue
+            segs = info.filename.split("/")
+            if info.filename.startswith("/") or ".." in segs:
+                status = "rejected"
+            elif "__MACOSX" in segs:
+                status = "skipped"
+            else:
+                try:
+                    zf.read(info)
+                    status = "extracted"
+                except Exception:
+                    status = "corrupt"
+            want[(path, info.filename)] = status
+    df = spark.read.parquet(os.path.join(folder, "landed_files.parquet"))
+    got = {(r["archive_path"], r["member_name"]): r["status"] for r in archives.expand_archives(df, str(tmp_path)).collect()}
+    assert got == want
