@@ -24,7 +24,7 @@ from carepulse.operators.silver import (
     latest_table,
 )
 from carepulse.schemas import DAILY_COLUMNS, GOLD_COLUMNS
-from carepulse.session import broadcast_if_small, cut_lineage
+from carepulse.session import broadcast_if_small
 
 KEY = ["provider_id", "year_month"]
 
@@ -124,6 +124,7 @@ def affected_keys(raw_upto: DataFrame, touched_files: list[str]) -> DataFrame:
 def upsert_gold(spark: SparkSession, store: str, fresh: DataFrame, keys: DataFrame | None) -> bool:
     """Write the changes that turn the stored table into ``fresh`` within ``keys`` (None = all).
 
+    ``keys`` is the (provider_id, year_month) scope, already prepared with broadcast_if_small.
     Appends one version holding the rows that are new or changed and a tombstone for every
     in-scope stored facility-month missing from ``fresh``; writes nothing when nothing changed.
     Returns whether a version was written.
@@ -131,8 +132,7 @@ def upsert_gold(spark: SparkSession, store: str, fresh: DataFrame, keys: DataFra
     stored = read_current(spark, store)
     old = stored if stored is not None else spark.createDataFrame([], fresh.schema)
     if keys is not None:
-        k = broadcast_if_small(keys)
-        old = old.join(k, [old[c].eqNullSafe(k[c]) for c in KEY], "left_semi")
+        old = old.join(keys, [old[c].eqNullSafe(keys[c]) for c in KEY], "left_semi")
     # Upserts: fresh rows that are new or differ from the stored row.
     same = fresh.join(old, _null_safe_equal(fresh, old, GOLD_COLUMNS, tolerance=1e-12), "left_semi")
     upserts = fresh.join(same, _null_safe_equal(fresh, same, KEY), "left_anti").withColumn("_deleted", F.lit(False))
@@ -175,9 +175,8 @@ def merge_batch(raw: DataFrame, provider: DataFrame, store: str, new_batch: str)
         keys = None
         fresh = build_gold_monthly(daily, provider)
     else:
-        keys = cut_lineage(affected_keys(upto_raw, touched))
-        k = broadcast_if_small(keys)
-        fresh = build_gold_monthly(daily.join(k, [daily[c].eqNullSafe(k[c]) for c in KEY], "left_semi"), provider)
+        keys = broadcast_if_small(affected_keys(upto_raw, touched))
+        fresh = build_gold_monthly(daily.join(keys, [daily[c].eqNullSafe(keys[c]) for c in KEY], "left_semi"), provider)
 
     upsert_gold(spark, store, fresh, keys)
     return read_current(spark, store)

@@ -48,15 +48,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Broadcast a join side only when it provably holds at most ``max_rows`` rows.
 
     The side is expected to be an already-reduced table (a dimension, a per-file aggregate).
-    It is computed once: at most ``max_rows + 1`` rows are fetched, and when that proves it
-    small it is returned as a local relation marked for broadcast, so the plans that join it
-    never recompute it. Beyond the bound the side is returned unchanged and Spark plans a
-    shuffle join, where adaptive execution can still split skewed partitions.
+    It is computed once and stored in the shared checkpoint folder; a bounded count of the
+    stored copy (it stops after ``max_rows + 1`` rows) proves it small before it is marked for
+    broadcast, so the plans that join it never recompute it. Beyond the bound the stored copy
+    is returned unmarked and Spark plans a shuffle join, where adaptive execution can still
+    split skewed partitions.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    stored = cut_lineage(df)
+    if stored.limit(max_rows + 1).count() > max_rows:
+        return stored
+    return F.broadcast(stored)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
