@@ -175,7 +175,7 @@ def merge_batch(raw: DataFrame, provider: DataFrame, store: str, new_batch: str)
         keys = None
         fresh = build_gold_monthly(daily, provider)
     else:
-        keys = broadcast_if_small(affected_keys(upto_raw, touched))
+        keys = broadcast_if_small(affected_keys(upto_raw, touched), stored=True)
         fresh = build_gold_monthly(daily.join(keys, [daily[c].eqNullSafe(keys[c]) for c in KEY], "left_semi"), provider)
 
     upsert_gold(spark, store, fresh, keys)

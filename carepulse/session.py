@@ -44,20 +44,24 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, stored: bool = False) -> DataFrame:
     """Broadcast a join side only when it provably holds at most ``max_rows`` rows.
 
     The side is expected to be an already-reduced table (a dimension, a per-file aggregate).
-    It is computed once and stored in the shared checkpoint folder; a bounded count of the
-    stored copy (it stops after ``max_rows + 1`` rows) proves it small before it is marked for
-    broadcast, so the plans that join it never recompute it. Beyond the bound the stored copy
-    is returned unmarked and Spark plans a shuffle join, where adaptive execution can still
-    split skewed partitions.
+    It is computed once: by default at most ``max_rows + 1`` rows are fetched, and when that
+    proves it small it becomes a local relation marked for broadcast, so the plans that join it
+    never recompute it. With ``stored`` the side is instead written to the shared checkpoint
+    folder and counted there, which suits sides of tens of thousands of rows. Beyond the bound
+    the side is returned unmarked and Spark plans a shuffle join, where adaptive execution can
+    still split skewed partitions.
     """
-    stored = cut_lineage(df)
-    if stored.limit(max_rows + 1).count() > max_rows:
-        return stored
-    return F.broadcast(stored)
+    if stored:
+        kept = cut_lineage(df)
+        return kept if kept.limit(max_rows + 1).count() > max_rows else F.broadcast(kept)
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def process_batch(state, store: str, provider: DataFrame, batch: DataFrame, epoc
     if flipped or read_current(spark, store) is None:
         upsert_gold(spark, store, build_gold_monthly(daily, provider), None)
     else:
-        keys = broadcast_if_small(old_keys.unionByName(_daily_keys(spark, state, touched)).distinct())
+        keys = broadcast_if_small(old_keys.unionByName(_daily_keys(spark, state, touched)).distinct(), stored=True)
         scoped = daily.join(keys, [daily[c].eqNullSafe(keys[c]) for c in KEY], "left_semi")
         upsert_gold(spark, store, build_gold_monthly(scoped, provider), keys)
     daily_stream.store_flags(spark, state, flags)
