@@ -16,8 +16,6 @@ MEMBER_SCHEMA = (
     "size_bytes long, readable boolean"
 )
 
-EXPANDED_SCHEMA = "archive_path string, member_name string, size_bytes long, status string"
-
 
 def zip_files(landed: DataFrame) -> DataFrame:
     """Landed rows whose path ends in '.zip'."""
