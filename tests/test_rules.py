@@ -143,3 +143,18 @@ def test_date_format_detection_threshold(spark, eight, expected):
     values = ["20240401"] * eight + ["2024-04-02"] * (n - eight)
     raw = spark.createDataFrame([("f", "b", v) for v in values], "source_file string, batch_id string, WorkDate string")
     assert profiling.profile_dates(raw).first()["detected_format"] == expected
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_parsing_is_the_same_with_and_without_ansi(spark, ansi):
+    texts = ["20240231", "45413", "4/7/2024", "abc", "1,024.5", " 12.5 ", "NaN", "2024-13-01", None, "99999999999"]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+            parse_work_date("t").cast("string").alias("d"), number_or_null("t").alias("n")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert [r["d"] for r in rows] == [None, "2024-05-01", "2024-04-07", None, None, None, None, None, None, None]
+    assert [r["n"] for r in rows][:2] == [20240231.0, 45413.0] and rows[5]["n"] == 12.5 and rows[6]["n"] is None
