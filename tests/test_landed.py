@@ -273,3 +273,59 @@ def test_expand_archives_matches_python(spark, request, folder_name, tmp_path):
     df = spark.read.parquet(os.path.join(folder, "landed_files.parquet"))
     got = {(r["archive_path"], r["member_name"]): r["status"] for r in archives.expand_archives(df, str(tmp_path)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_scan_records_match_python(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    want = set()
+    for path, data in _landed_rows(folder).items():
+        if _is_csv(path):
+            recs, enc = _records(data)
+            for no, rec in enumerate(recs[1:], start=1):
+                want.add((path, no, tuple(rec), enc))
+    df = spark.read.parquet(os.path.join(folder, "landed_files.parquet"))
+    got = {(r["path"], r["record_no"], tuple(r["fields"]), r["encoding"])
+           for r in landed.data_records(landed.csv_records(df)).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_inspect_and_pick_match_python(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    want_inspect, want_pick = {}, {}
+    for path, data in _landed_rows(folder).items():
+        if not path.endswith(".zip"):
+            continue
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(data))
+            infos = [i for i in zf.infolist() if not i.is_dir()]
+        except zipfile.BadZipFile:
+            want_inspect[path] = (False, 0, 0, 0, [], None)
+            continue
+        bad = None
+        for i in infos:
+            try:
+                zf.read(i)
+            except Exception:
+                bad = bad or i.filename
+        names = [i.filename for i in infos]
+        want_inspect[path] = (True, len(names), sum(n.lower().endswith(".csv") for n in names),
+                              sum(n.lower().endswith(".pdf") for n in names), names, bad)
+        tiers = []
+        for n in names:
+            base = n.rsplit("/", 1)[-1].lower()
+            if not n.lower().endswith(".csv") or "__MACOSX" in n.split("/"):
+                continue
+            if any(k in base for k in ("providerinfo", "provider_info", "provider information")):
+                tiers.append((1, n))
+            elif "provider" in base and "info" in base:
+                tiers.append((2, n))
+        want_pick[path] = min(tiers)[1] if tiers else None
+    df = spark.read.parquet(os.path.join(folder, "landed_files.parquet"))
+    members = archives.archive_members(df)
+    got = {r["path"]: (r["can_open"], r["file_count"], r["csv_count"], r["pdf_count"], r["member_names"], r["first_bad_member"])
+           for r in archives.inspect_archives(members).collect()}
+    assert got == want_inspect
+    picks = {r["archive_path"]: r["provider_member"] for r in archives.pick_provider_file(members).collect()}
+    assert picks == {p: v for p, v in want_pick.items() if want_inspect[p][0]}

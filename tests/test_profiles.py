@@ -148,3 +148,40 @@ def test_staffing_extracts_match_sql(spark, sf001):
     want = normalized(con.execute(ref.BUILD_SILVER_DAILY_STAFFING).fetchall())
     got = normalized([tuple(r)[:-1] for r in jobs.staffing_extracts_to_daily(spark, folder).collect()])
     assert got == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_profile_dates_match_python(spark, request, folder_name):
+    import datetime as dt
+
+    folder = request.getfixturevalue(folder_name)
+    raw = _raw(folder)
+    texts = [None if v is None else v.strip(" \t\n\r\f\v") for v in raw["WorkDate"]]
+    texts = [t[:-2] if t is not None and t.endswith(".0") else t for t in texts]
+    n = len(texts)
+    eight = sum(1 for t in texts if t is not None and len(t) == 8 and t.isdigit())
+    nums = [_num(t) for t in texts if t is not None]
+    nums = [x for x in nums if x is not None]
+    if eight > 0.8 * n:
+        fmt = "yyyyMMdd"
+        parsed = []
+        for t in texts:
+            if t is not None and len(t) == 8 and t.isdigit():
+                try:
+                    parsed.append(dt.date(int(t[:4]), int(t[4:6]), int(t[6:])))
+                except ValueError:
+                    pass
+    elif nums and all(20000 <= x <= 60000 for x in nums):
+        fmt = "serial"
+        parsed = [dt.date(1899, 12, 30) + dt.timedelta(days=int(x // 1)) for x in nums]
+    else:
+        fmt = "general"
+        want_daily = duck_rows(folder, "SELECT WorkDate FROM staffing_daily_raw")
+        parsed = None
+    got = jobs.profile_dates(spark, folder).first()
+    assert got["detected_format"] == fmt
+    if parsed is not None:
+        assert (got["parsed_count"], got["failed_count"]) == (len(parsed), n - len(parsed))
+        assert (got["first_date"], got["last_date"]) == (min(parsed), max(parsed))
+    else:
+        assert got["parsed_count"] + got["failed_count"] == len(want_daily)
