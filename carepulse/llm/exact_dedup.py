@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from carepulse.llm.tables import documents, id_and_text, stored
 
-BUCKET_BYTES = 256 << 20
+BUCKET_BYTES = 64 << 20
 # Texts a task holds at once while it folds the copies it meets, before it sends them on.
-FOLD_BYTES = 32 << 20
+FOLD_BYTES = 8 << 20
 
 _ENTRY = pa.schema([("bucket", pa.int32()), ("key", pa.int64()), ("text", pa.binary()), ("keep_id", pa.int64()), ("copies", pa.int64())])
 _ENTRY_DDL = "bucket int, key long, text binary, keep_id long, copies long"

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.tables import pages
+from carepulse.llm.tables import long_rows, pages
 
 WINDOW = 3
 
@@ -125,7 +125,7 @@ def extract(web: DataFrame) -> DataFrame:
             text = pa.array([article(html.as_py()) for html in batch.column("html")], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), text], names=["page_id", "url", "text"])
 
-    columns = web.select(F.col("page_id").cast("long").alias("page_id"), "url", F.col("html").cast("string").alias("html"))
+    columns = long_rows(web).select(F.col("page_id").cast("long").alias("page_id"), "url", F.col("html").cast("string").alias("html"))
     return columns.mapInArrow(run, "page_id long, url string, text string")
 
 
