@@ -22,7 +22,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.tables import pages
+from carepulse.llm.tables import pages, stored
 
 # Host and path prefix, with the verdict for the pages they fit. The longest rule that fits wins.
 RULES = {
@@ -66,13 +66,12 @@ def _shrink(groups: DataFrame, parents: DataFrame, key: str, parent: str) -> Dat
     """
     joined = groups.join(parents.select(parent, (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("prior")), parent)
     noise = F.col("n") * F.col("prior") * (1 - F.col("prior"))
-    spread = joined.agg(
-        (F.sum(F.pow(F.col("blocked") - F.col("n") * F.col("prior"), 2) - noise) / F.sum(noise * (F.col("n") - 1))).alias("rho")
-    ).select((1 / F.least(F.greatest(F.coalesce("rho", F.lit(0.5)), F.lit(0.01)), F.lit(0.99)) - 1).alias("strength"))
-    return joined.join(F.broadcast(spread)).select(
+    rho = joined.agg(F.sum(F.pow(F.col("blocked") - F.col("n") * F.col("prior"), 2) - noise) / F.sum(noise * (F.col("n") - 1))).first()[0]
+    strength = 1 / min(max(0.5 if rho is None else rho, 0.01), 0.99) - 1
+    return joined.select(
         *groups.columns,
-        (F.col("prior") * F.col("strength") + F.col("blocked")).alias("alpha"),
-        ((1 - F.col("prior")) * F.col("strength") + F.col("n") - F.col("blocked")).alias("beta"),
+        (F.col("prior") * strength + F.col("blocked")).alias("alpha"),
+        ((1 - F.col("prior")) * strength + F.col("n") - F.col("blocked")).alias("beta"),
     )
 
 
@@ -82,13 +81,14 @@ def host_reputation(judged: DataFrame) -> DataFrame:
     ``judged`` has ``host`` and ``label`` (allow, block or NULL). The registered domain is the last
     two parts of the host, the suffix the last one.
     """
-    hosts = judged.groupBy("host").agg(
+    counts = judged.groupBy("host").agg(
         F.count("label").alias("n"), F.count_if(F.col("label") == "block").alias("blocked")
     ).withColumns({
         "domain": F.substring_index("host", ".", -2),
         "suffix": F.substring_index("host", ".", -1),
         "everything": F.lit(1),
     })
+    hosts = stored(counts, "host_outcomes")
     sums = lambda *keys: hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
     top = sums("everything").select("everything", (F.col("blocked") + 1).alias("alpha"), (F.col("n") - F.col("blocked") + 1).alias("beta"))
     suffixes = _shrink(sums("suffix", "everything"), top, "suffix", "everything")
