@@ -66,7 +66,7 @@ def _shrink(groups: DataFrame, parents: DataFrame, key: str, parent: str) -> Dat
     """
     joined = groups.join(parents.select(parent, (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("prior")), parent)
     noise = F.col("n") * F.col("prior") * (1 - F.col("prior"))
-    rho = joined.agg(F.sum(F.pow(F.col("blocked") - F.col("n") * F.col("prior"), 2) - noise) / F.sum(noise * (F.col("n") - 1))).first()[0]
+    rho = joined.agg(F.try_divide(F.sum(F.pow(F.col("blocked") - F.col("n") * F.col("prior"), 2) - noise), F.sum(noise * (F.col("n") - 1)))).first()[0]
     strength = 1 / min(max(0.5 if rho is None else rho, 0.01), 0.99) - 1
     return joined.select(
         *groups.columns,
