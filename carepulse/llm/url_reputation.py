@@ -62,12 +62,13 @@ def _shrink(groups: DataFrame, parents: DataFrame, key: str, parent: str) -> Dat
     """Posterior ``alpha`` and ``beta`` of every group's blocked share, given its parent's posterior mean.
 
     The prior's strength is one number for the level: the extra spread of the groups' shares beyond
-    binomial noise gives the correlation within groups, and that the strength.
+    binomial noise gives the correlation within groups, and that the strength. A prior always weighs as
+    much as two pages, so one outcome alone settles nothing.
     """
     joined = groups.join(parents.select(parent, (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("prior")), parent)
     noise = F.col("n") * F.col("prior") * (1 - F.col("prior"))
     rho = joined.agg(F.try_divide(F.sum(F.pow(F.col("blocked") - F.col("n") * F.col("prior"), 2) - noise), F.sum(noise * (F.col("n") - 1)))).first()[0]
-    strength = 1 / min(max(0.5 if rho is None else rho, 0.01), 0.99) - 1
+    strength = 1 / min(max(1 / 3 if rho is None else rho, 0.01), 1 / 3) - 1
     return joined.select(
         *groups.columns,
         (F.col("prior") * strength + F.col("blocked")).alias("alpha"),
