@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.session import spread
-
 MEMBER_SCHEMA = (
     "archive_path string, can_open boolean, member_index int, member_name string, is_dir boolean, "
     "size_bytes long, readable boolean"
@@ -46,6 +44,8 @@ def _member_lister():
                 except (zipfile.BadZipFile, OSError, ValueError, EOFError):
                     out.append((path, False, None, None, None, None, None))
                     continue
+                if not infos:
+                    out.append((path, True, None, None, None, None, None))
                 for i, info in enumerate(infos):
                     ok = True
                     if not info.is_dir():
@@ -53,7 +53,7 @@ def _member_lister():
                             with zf.open(info) as fh:
                                 while fh.read(1 << 20):
                                     pass
-                        except (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, NotImplementedError):
+                        except (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError):  # RuntimeError: encrypted
                             ok = False
                     out.append((path, True, i, info.filename, info.is_dir(), int(info.file_size), ok))
             yield pd.DataFrame(out, columns=cols)
@@ -63,7 +63,7 @@ def _member_lister():
 
 def archive_members(landed: DataFrame) -> DataFrame:
     """Every member of every landed ZIP archive, in directory order, with an integrity flag."""
-    archives = spread(zip_files(landed).select("path", "content"))
+    archives = zip_files(landed).select("path", "content")
     return archives.mapInPandas(_member_lister(), MEMBER_SCHEMA)
 
 
@@ -107,12 +107,13 @@ def member_status(members: DataFrame) -> DataFrame:
 
 
 def _extractor(target_root: str):
-    """mapInPandas body factory: writes 'extracted' members under <target>/<archive name>/."""
+    """mapInPandas body factory: writes 'extracted' members under <target>/<landing folder>/<archive name>/."""
 
     def extract(batches):
         import io
         import os
         import posixpath
+        import uuid
         import zipfile
 
         import pandas as pd
@@ -123,14 +124,15 @@ def _extractor(target_root: str):
                 archive_name = posixpath.basename(path)
                 if archive_name.lower().endswith(".zip"):
                     archive_name = archive_name[:-4]
-                base = os.path.realpath(os.path.join(target_root, archive_name))
+                landing = posixpath.basename(posixpath.dirname(path))  # batches can hold archives of one name
+                base = os.path.realpath(os.path.join(target_root, landing, archive_name))
                 zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
                 for member in wanted:
                     dest = os.path.realpath(os.path.join(base, member))
                     if not dest.startswith(base + os.sep):
                         continue  # never write outside the archive's folder
                     os.makedirs(os.path.dirname(dest), exist_ok=True)
-                    tmp = dest + ".part"
+                    tmp = f"{dest}.{uuid.uuid4().hex}.part"  # copies of a task never share it
                     with zf.open(member) as src, open(tmp, "wb") as dst:
                         while chunk := src.read(1 << 20):
                             dst.write(chunk)

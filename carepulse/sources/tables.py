@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carepulse.session import is_folder
+
 RAW_TABLES = ["staffing_daily_raw", "provider_info_raw", "source_listing", "ingest_manifest", "landed_files"]
 
 
@@ -30,11 +32,15 @@ def provider_raw(spark: SparkSession, folder: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a stream of its Parquet files.
 
-    The folder is watched for files named like the table (``<name>.parquet``, or the parts of a
-    folder of that name), so new landings of the table become new micro-batches.
+    A table stored as a folder is watched for new part files, one stored as a file for a new file of
+    its name; either becomes a new micro-batch.
     """
     schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(folder, name)
+    single = not is_folder(spark, path)
+    reader = spark.readStream.schema(schema)
+    if single:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(folder if single else path)

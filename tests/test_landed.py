@@ -124,9 +124,9 @@ def test_made_up_expand(made_up, tmp_path):
     assert out[("raw/b=1/bundle.zip", "__MACOSX/pack/._ProviderInfo_2024.csv")] == "skipped"
     assert out[("raw/b=1/crc.zip", "pack/bad.csv")] == "corrupt"
     assert out[("raw/b=1/cut.zip", None)] == "unreadable"
-    assert (tmp_path / "bundle" / "pack" / "ProviderInfo_2024.csv").read_bytes() == b"a\n"
-    assert not (tmp_path / "outside.csv").exists() and not (tmp_path / "bundle" / "__MACOSX").exists()
-    assert not (tmp_path / "crc" / "pack" / "bad.csv").exists()
+    assert (tmp_path / "b=1" / "bundle" / "pack" / "ProviderInfo_2024.csv").read_bytes() == b"a\n"
+    assert not (tmp_path / "outside.csv").exists() and not (tmp_path / "b=1" / "bundle" / "__MACOSX").exists()
+    assert not (tmp_path / "b=1" / "crc" / "pack" / "bad.csv").exists()
 
 
 def test_made_up_directory_extracts(made_up):
