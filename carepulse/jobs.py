@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carepulse.operators import analysis, dashboard, ingest, integrity, profiling, quality, reports, silver
 from carepulse.operators.gold import build_gold_monthly as _gold_from
 from carepulse.plans import extracts, ingest_runs, pipeline
-from carepulse.session import cut_lineage, local_path, work_dir
+from carepulse.session import cut_lineage, lasting_dir, local_path, stored_side, work_dir
 from carepulse.sources import archives, landed
 from carepulse.sources.tables import provider_raw, read_table, staffing_raw
 
@@ -32,48 +32,53 @@ def gold_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return _gold_from(silver_daily(spark, folder), silver_provider(spark, folder))
 
 
-def curated_layout(spark: SparkSession) -> pipeline.CuratedLayout:
-    """The fixed curated-table location under the shared checkpoint folder."""
-    return pipeline.CuratedLayout(work_dir(spark, "curated", fresh=False))
+def stored_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold table for queries that read it more than once: built once, then read from storage."""
+    return stored_side(gold_monthly(spark, folder))
+
+
+def curated_layout(spark: SparkSession, folder: str, root: str | None = None) -> pipeline.CuratedLayout:
+    """Where the curated tables of a data folder lie: ``root``, or a lasting folder of its own."""
+    return pipeline.CuratedLayout(root or lasting_dir(spark, "curated", folder))
 
 
 # ---------------------------------------------------------------- table builders
 
-def build_silver_daily_staffing(spark: SparkSession, folder: str) -> DataFrame:
+def build_silver_daily_staffing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Clean the current batch of raw staffing records and store silver_daily_staffing."""
-    return pipeline.write_table(silver_daily(spark, folder), curated_layout(spark).table("silver_daily_staffing"))
+    return pipeline.write_table(silver_daily(spark, folder), curated_layout(spark, folder, root).table("silver_daily_staffing"))
 
 
-def build_silver_provider(spark: SparkSession, folder: str) -> DataFrame:
+def build_silver_provider(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build the facility dimension from the raw directory and store silver_provider."""
-    return pipeline.write_table(silver_provider(spark, folder), curated_layout(spark).table("silver_provider"))
+    return pipeline.write_table(silver_provider(spark, folder), curated_layout(spark, folder, root).table("silver_provider"))
 
 
-def build_silver_date(spark: SparkSession, folder: str) -> DataFrame:
+def build_silver_date(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build the observed-date dimension and store silver_date."""
     dates = silver.build_silver_date(silver_daily(spark, folder))
-    return pipeline.write_table(dates, curated_layout(spark).table("silver_date"))
+    return pipeline.write_table(dates, curated_layout(spark, folder, root).table("silver_date"))
 
 
-def build_gold_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def build_gold_monthly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Roll daily staffing into provider-months and store the gold table."""
-    return pipeline.write_table(gold_monthly(spark, folder), curated_layout(spark).table(pipeline.GOLD_TABLE))
+    return pipeline.write_table(gold_monthly(spark, folder), curated_layout(spark, folder, root).table(pipeline.GOLD_TABLE))
 
 
-def build_curated_tables(spark: SparkSession, folder: str) -> DataFrame:
+def build_curated_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the whole build and return its one-row run summary."""
-    return pipeline.build_curated_tables(staffing_raw(spark, folder), provider_raw(spark, folder), curated_layout(spark))
+    return pipeline.build_curated_tables(staffing_raw(spark, folder), provider_raw(spark, folder), curated_layout(spark, folder, root))
 
 
-def staffing_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def staffing_rejects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Quarantine current-batch records whose work date cannot be read, next to the daily table."""
     rejects = silver.staffing_rejects(staffing_raw(spark, folder))
-    return pipeline.write_table(rejects, curated_layout(spark).rejects)
+    return pipeline.write_table(rejects, curated_layout(spark, folder, root).rejects)
 
 
 def export_gold_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Write the first 1,000 gold rows as one CSV with a header and return them."""
-    return pipeline.export_gold_sample(gold_monthly(spark, folder), work_dir(spark, "gold_sample"))
+    return pipeline.export_gold_sample(stored_gold(spark, folder), work_dir(spark, "gold_sample"))
 
 
 # ---------------------------------------------------------------- validation reports
@@ -107,27 +112,27 @@ def dashboard_state_options(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, folder: str, states=None, search: str = "", mode: str = "regex") -> DataFrame:
-    return dashboard.kpis(dashboard.filter_gold(gold_monthly(spark, folder), states, search, mode))
+    return dashboard.kpis(dashboard.filter_gold(stored_gold(spark, folder), states, search, mode))
 
 
 def dashboard_monthly_trend(spark: SparkSession, folder: str, states=None, search: str = "", mode: str = "regex") -> DataFrame:
-    return dashboard.monthly_trend(dashboard.filter_gold(gold_monthly(spark, folder), states, search, mode))
+    return dashboard.monthly_trend(dashboard.filter_gold(stored_gold(spark, folder), states, search, mode))
 
 
 def dashboard_state_summary(spark: SparkSession, folder: str, states=None, search: str = "", mode: str = "regex") -> DataFrame:
-    return dashboard.state_summary(dashboard.filter_gold(gold_monthly(spark, folder), states, search, mode))
+    return dashboard.state_summary(dashboard.filter_gold(stored_gold(spark, folder), states, search, mode))
 
 
 def dashboard_lowest_staffing(spark: SparkSession, folder: str, states=None, search: str = "", mode: str = "regex") -> DataFrame:
-    return dashboard.lowest_staffing(dashboard.filter_gold(gold_monthly(spark, folder), states, search, mode))
+    return dashboard.lowest_staffing(dashboard.filter_gold(stored_gold(spark, folder), states, search, mode))
 
 
 def dashboard_contract_reliance(spark: SparkSession, folder: str, states=None, search: str = "", mode: str = "regex") -> DataFrame:
-    return dashboard.contract_reliance(dashboard.filter_gold(gold_monthly(spark, folder), states, search, mode))
+    return dashboard.contract_reliance(dashboard.filter_gold(stored_gold(spark, folder), states, search, mode))
 
 
 def dashboard_preview(spark: SparkSession, folder: str, states=None, search: str = "", mode: str = "regex") -> DataFrame:
-    return dashboard.preview(dashboard.filter_gold(gold_monthly(spark, folder), states, search, mode))
+    return dashboard.preview(dashboard.filter_gold(stored_gold(spark, folder), states, search, mode))
 
 
 def search_provider_name(spark: SparkSession, folder: str, text: str = "", mode: str = "regex") -> DataFrame:
@@ -149,7 +154,7 @@ def staffing_by_state_type(spark: SparkSession, folder: str, by: str = "provider
 
 
 def staffing_vs_occupancy(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.staffing_vs_occupancy(gold_monthly(spark, folder))
+    return analysis.staffing_vs_occupancy(stored_gold(spark, folder))
 
 
 def top_total_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,24 +308,27 @@ def pick_provider_file(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingestion
 
-def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
+# ``run``: the ``listed_at`` of a listing run, by default the newest. ``root``: where manifest
+# snapshots are kept; a stopped job that gets the same root again resumes after its last snapshot.
+
+def detect_changes(spark: SparkSession, folder: str, run=None) -> DataFrame:
     listing = read_table(spark, folder, "source_listing")
-    return ingest.detect_changes(ingest.run_rows(listing), read_table(spark, folder, "ingest_manifest"))
+    return ingest.detect_changes(ingest.run_rows(listing, run), read_table(spark, folder, "ingest_manifest"))
 
 
-def ingest_source_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the newest listing run to the manifest; the snapshot goes to a fresh folder."""
+def ingest_source_files(spark: SparkSession, folder: str, run=None, root: str | None = None) -> DataFrame:
+    """Apply one listing run to the manifest and return the new snapshot."""
     listing = read_table(spark, folder, "source_listing")
     manifest = read_table(spark, folder, "ingest_manifest")
-    return ingest_runs.ingest_run(listing, manifest, work_dir(spark, "manifest_snapshots")).select(
+    return ingest_runs.ingest_run(listing, manifest, root or work_dir(spark, "manifest_snapshots"), run).select(
         *ingest.manifest_columns()
     )
 
 
-def replay_ingest_runs(spark: SparkSession, folder: str) -> DataFrame:
+def replay_ingest_runs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     listing = read_table(spark, folder, "source_listing")
     manifest = read_table(spark, folder, "ingest_manifest")
-    return ingest_runs.replay_runs(listing, manifest, work_dir(spark, "manifest_replay"))
+    return ingest_runs.replay_runs(listing, manifest, root or work_dir(spark, "manifest_replay"))
 
 
 def current_raw_paths(spark: SparkSession, folder: str) -> DataFrame:

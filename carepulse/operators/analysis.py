@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions import guarded_ratio
 from carepulse.operators.gold import day_bit
-from carepulse.session import broadcast_if_small
+from carepulse.session import stored_side
 
 
 def _has_id(col: str = "provider_id") -> Column:
@@ -159,7 +159,7 @@ def orphan_providers(daily: DataFrame, provider: DataFrame) -> DataFrame:
         F.max("work_date").alias("last_work_date"),
         F.sum("total_nurse_hours").alias("total_nurse_hours"),
     )
-    return per_facility.join(broadcast_if_small(provider.select("provider_id")), "provider_id", "left_anti")
+    return per_facility.join(stored_side(provider.select("provider_id")), "provider_id", "left_anti")
 
 
 def duplicate_provider_days(daily: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def duplicate_provider_days(daily: DataFrame) -> DataFrame:
 
 def weekday_staffing(daily: DataFrame, dates: DataFrame) -> DataFrame:
     """Daily staffing per resident day by weekday, taking the weekday from the date dimension."""
-    dim = broadcast_if_small(dates.select(F.col("date").alias("work_date"), "day_of_week"))
+    dim = stored_side(dates.select(F.col("date").alias("work_date"), "day_of_week"))
     return (
         daily.join(dim, "work_date", "left")
         .groupBy("day_of_week")
@@ -230,7 +230,7 @@ def reporting_completeness(daily: DataFrame) -> DataFrame:
 
 def daily_bed_utilization(daily: DataFrame, provider: DataFrame) -> DataFrame:
     """Bed utilization of each daily row: that day's census over the facility's certified beds."""
-    beds = broadcast_if_small(provider.select("provider_id", "certified_bed_count"))
+    beds = stored_side(provider.select("provider_id", "certified_bed_count"))
     return daily.join(beds, "provider_id", "left").select(
         "provider_id",
         "work_date",
@@ -265,7 +265,7 @@ def approx_hprd_quantiles_by_state(daily: DataFrame, provider: DataFrame, accura
     percentile_approx keeps a mergeable quantile sketch per state, built map-side, so a state
     with most of the rows is never gathered into one task; rank error is at most n/accuracy.
     """
-    states = broadcast_if_small(provider.select("provider_id", "state"))
+    states = stored_side(provider.select("provider_id", "state"))
     hprd = "total_nurse_hours_per_resident_day"
     rows = daily.join(states, "provider_id", "inner").where(F.col("state").isNotNull() & F.col(hprd).isNotNull())
     q = F.percentile_approx(hprd, [0.5, 0.9], accuracy)
@@ -281,7 +281,7 @@ def role_mix_by_state_month(daily: DataFrame, provider: DataFrame) -> DataFrame:
     Daily rows take their state from the facility directory (a checked broadcast); rows of
     facilities missing from the directory are left out. All sums are partial aggregates.
     """
-    states = broadcast_if_small(provider.select("provider_id", "state"))
+    states = stored_side(provider.select("provider_id", "state"))
     rows = daily.join(states, "provider_id", "inner").where(F.col("state").isNotNull())
     agg = rows.groupBy("state", "year_month").agg(
         F.count("*").alias("daily_rows"),

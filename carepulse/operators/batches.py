@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import file_name_of
-from carepulse.session import broadcast_if_small
+from carepulse.session import stored_side
 
 
 def latest_batches(raw: DataFrame, path_col: str = "source_file", batch_col: str = "batch_id") -> DataFrame:
@@ -32,10 +32,10 @@ def current_batch(
     """Records of the greatest batch id among the landings that share their file name.
 
     One file can hold a large share of all records, so the per-file table (``latest``:
-    _file_name, _batch; computed when not given) is joined by broadcast after a size check
-    rather than by a shuffle on the file name, which would put a whole file into one task.
+    _file_name, _batch; computed when not given) is stored first, so that Spark knows its size and
+    can broadcast it instead of shuffling whole files by their name.
     """
-    latest = broadcast_if_small(latest if latest is not None else latest_batches(raw, path_col, batch_col))
+    latest = latest if latest is not None else stored_side(latest_batches(raw, path_col, batch_col))
     keyed = raw.withColumn("_file_name", file_name_of(path_col))
     cond = (keyed["_file_name"] == latest["_file_name"]) & (keyed[batch_col] == latest["_batch"])
     return keyed.join(latest, cond, "left_semi").drop("_file_name")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions import guarded_ratio
 from carepulse.schemas import GOLD_COLUMNS
-from carepulse.session import broadcast_if_small
+from carepulse.session import stored_side
 
 
 def distinct_days_in_month(date_col: str = "work_date"):
@@ -51,7 +51,7 @@ def build_gold_monthly(daily: DataFrame, provider: DataFrame) -> DataFrame:
     the bed count is above zero.
     """
     monthly = monthly_rollup(daily)
-    joined = monthly.join(broadcast_if_small(provider), "provider_id", "left")
+    joined = monthly.join(stored_side(provider), "provider_id", "left")
     return joined.withColumn(
         "bed_utilization_rate", guarded_ratio(F.col("avg_daily_census"), F.col("certified_bed_count"))
     ).select(*GOLD_COLUMNS)

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from carepulse.functions import number_or_null, number_or_zero, parse_work_date, round_half_away, strip_ws
 from carepulse.functions.dates import SERIAL_EPOCH, SERIAL_MAX, SERIAL_MIN, work_date_text
 from carepulse.schemas import METRIC_ROLES, ROLE_TOTAL_COLUMNS
-from carepulse.session import spread
-
 # Texts read as a missing value when profiling (after stripping outer whitespace).
 MISSING_WORDS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan"]
 
@@ -48,7 +46,7 @@ def is_missing(c: Column, words: Sequence[str] = MISSING_WORDS) -> Column:
 def profile_missing(raw: DataFrame, words: Sequence[str] = MISSING_WORDS) -> DataFrame:
     """Missing count and share per column, most missing first, in one pass over the table."""
     cols = source_columns(raw)
-    counts = spread(raw.select(*[_q(c) for c in cols])).agg(
+    counts = raw.select(*[_q(c) for c in cols]).agg(
         F.count("*").alias("_n"), *[F.count_if(is_missing(_q(c), words)).alias(f"m{i}") for i, c in enumerate(cols)]
     )
     entries = F.array(*[
@@ -65,15 +63,14 @@ def profile_missing(raw: DataFrame, words: Sequence[str] = MISSING_WORDS) -> Dat
 def profile_duplicates(raw: DataFrame, key: Sequence[str] = ("PROVNUM", "WorkDate")) -> DataFrame:
     """Surplus records by whole record and by facility and work date; NULLs compare equal.
 
-    The distinct counts are grouped aggregates, combined map-side, so a facility with many
-    repeated records is collapsed before the shuffle.
+    Equal records are counted first, and those counts then by key, so the table is read once and a
+    facility with many repeated records is collapsed before the shuffle.
     """
-    cols = source_columns(raw)
-    total = raw.agg(F.count("*").alias("_n"))
-    rows = raw.select(*[_q(c) for c in cols]).distinct().agg(F.count("*").alias("_r"))
-    keys = raw.select(*[_q(c) for c in key]).distinct().agg(F.count("*").alias("_k"))
-    return total.crossJoin(rows).crossJoin(keys).select(
-        (F.col("_n") - F.col("_r")).alias("duplicate_rows"), (F.col("_n") - F.col("_k")).alias("duplicate_keys")
+    records = raw.groupBy(*[_q(c) for c in source_columns(raw)]).agg(F.count("*").alias("_n"))
+    keys = records.groupBy(*[_q(c) for c in key]).agg(F.sum("_n").alias("_n"), F.count("*").alias("_r"))
+    total = F.coalesce(F.sum("_n"), F.lit(0))
+    return keys.agg(
+        (total - F.coalesce(F.sum("_r"), F.lit(0))).alias("duplicate_rows"), (total - F.count("*")).alias("duplicate_keys")
     )
 
 
@@ -85,18 +82,18 @@ def profile_dates(raw: DataFrame, column: str = "WorkDate", share: float = 0.8)
     build's per-row rule). The statistics of all three readings come from one aggregate pass,
     and the detected format then picks its own.
     """
-    raw = spread(raw.select(_q(column)))
+    raw = raw.select(_q(column))
     v = work_date_text(_q(column))
     eight = v.rlike(r"^[0-9]{8}$")
     as_eight = F.when(eight, F.try_to_date(v, "yyyyMMdd"))
     num = number_or_null(v)
-    as_serial = F.when(num.isNotNull(), F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(num).cast("int")))
+    in_range = num.between(SERIAL_MIN, SERIAL_MAX)
+    as_serial = F.when(in_range, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(num).cast("int")))
     as_general = parse_work_date(_q(column))
 
     def stats(prefix: str, d: Column) -> list[Column]:
         return [F.min(d).alias(f"{prefix}_min"), F.max(d).alias(f"{prefix}_max"), F.count(d).alias(f"{prefix}_n")]
 
-    in_range = num.between(SERIAL_MIN, SERIAL_MAX)
     agg = raw.agg(
         F.count("*").alias("_total"),
         F.count_if(eight).alias("_eight"),
@@ -139,7 +136,7 @@ def profile_cardinality(raw: DataFrame) -> DataFrame:
 def profile_numeric(raw: DataFrame, columns: Sequence[str] = ("MDScensus", *ROLE_TOTAL_COLUMNS)) -> DataFrame:
     """Range, mean and zero, negative and missing counts of census and role totals, one pass."""
     present = [c for c in columns if c in raw.columns]
-    raw = spread(raw.select(*[_q(c) for c in present]))
+    raw = raw.select(*[_q(c) for c in present])
     stats = []
     for c in present:
         x = number_or_null(_q(c))
@@ -157,7 +154,7 @@ def profile_numeric(raw: DataFrame, columns: Sequence[str] = ("MDScensus", *ROLE
 
 def metric_readiness(raw: DataFrame) -> DataFrame:
     """Records usable for per-resident metrics: census and nurse-hour counts in one pass."""
-    raw = spread(raw.select("MDScensus", *[f"Hrs_{r}" for r in METRIC_ROLES]))
+    raw = raw.select("MDScensus", *[f"Hrs_{r}" for r in METRIC_ROLES])
     census = number_or_null(F.col("MDScensus"))
     hours = sum((number_or_zero(_q(f"Hrs_{r}")) for r in METRIC_ROLES[1:]), number_or_zero(_q(f"Hrs_{METRIC_ROLES[0]}")))
     return raw.agg(

@@ -19,7 +19,7 @@ from carepulse.functions import (
     strip_ws,
 )
 from carepulse.operators.batches import current_batch
-from carepulse.session import cut_lineage, spread
+from carepulse.session import stored_side
 from carepulse.schemas import (
     DAILY_COLUMNS,
     DATE_COLUMNS,
@@ -66,7 +66,7 @@ def daily_rows(records: DataFrame, fallbacks: dict[str, bool] | None = None, kee
     ``keep`` are carried through after the daily columns.
     """
     require_columns(records, REQUIRED_STAFFING_COLUMNS, "staffing input")
-    records = spread(records)
+    records = records
     fallbacks = fallbacks or {}
     role_hours = {}
     for role in METRIC_ROLES:
@@ -113,44 +113,21 @@ def landing_profile(raw: DataFrame, roles: Sequence[str] = METRIC_ROLES) -> Data
     """
     aggs = [F.count("*").alias("records")] + [F.sum(hours_or_zero(raw, f"Hrs_{r}")).alias(f"t_{r}") for r in roles]
     cols = ["source_file", "batch_id"] + [f"Hrs_{r}" for r in roles if f"Hrs_{r}" in raw.columns]
-    raw = spread(raw.select(*cols))
+    raw = raw.select(*cols)
     return raw.groupBy(file_name_of("source_file").alias("_file_name"), F.col("batch_id").alias("_batch")).agg(*aggs)
 
 
-def latest_from_profile(profile_rows) -> dict[str, str]:
-    """File name -> greatest batch id, from landing_profile rows."""
-    latest: dict[str, str] = {}
-    for r in profile_rows:
-        if r["_file_name"] not in latest or r["_batch"] > latest[r["_file_name"]]:
-            latest[r["_file_name"]] = r["_batch"]
-    return latest
+def latest_landings(profile: DataFrame) -> DataFrame:
+    """Per file name its greatest batch id (_file_name, _batch), from landing_profile rows."""
+    return profile.groupBy("_file_name").agg(F.max("_batch").alias("_batch"))
 
 
-def current_landing_fallbacks(raw: DataFrame, profile_rows, latest: dict[str, str]) -> dict[str, bool]:
-    """The role-total rule over the landings chosen in ``latest`` (file name -> batch id).
+def current_landing_fallbacks(raw: DataFrame, profile: DataFrame, latest: DataFrame) -> dict[str, bool]:
+    """The role-total rule over the landings chosen in ``latest``.
 
     The role totals come from the landing profile; only roles whose totals sum to zero need
     their employed and contracted hours summed, in one more pass over those landings' records.
     """
-    chosen = [r for r in profile_rows if latest.get(r["_file_name"]) == r["_batch"]]
-    zero = [role for role in METRIC_ROLES if sum((r[f"t_{role}"] or 0.0) for r in chosen) == 0.0]
-    if not zero:
-        return {}
-    current = current_batch(raw, latest=latest_table(raw.sparkSession, latest))
-    return role_total_fallbacks(current, zero)
-
-
-def latest_table(spark, latest: dict[str, str]) -> DataFrame:
-    """A small local table (_file_name, _batch) of the chosen landing per file."""
-    return spark.createDataFrame(sorted(latest.items()), "_file_name string, _batch string")
-
-
-# Most landings (file and batch pairs) whose profile is gathered on the driver; beyond it the
-# batch choice and the role-total rule are worked out with distributed aggregates instead.
-PROFILE_ROW_LIMIT = 100_000
-
-
-def _distributed_fallbacks(raw: DataFrame, profile: DataFrame, latest: DataFrame) -> dict[str, bool]:
     chosen = profile.join(latest, ["_file_name", "_batch"], "left_semi")
     row = chosen.agg(*[F.sum(f"t_{r}").alias(f"t_{r}") for r in METRIC_ROLES]).first()
     zero = [r for r in METRIC_ROLES if (row[f"t_{r}"] or 0.0) == 0.0]
@@ -165,21 +142,13 @@ def build_silver_daily_staffing(raw: DataFrame, role_total_fallback: bool = True
     records. One small aggregate pass (one row per landing) decides the current batches and
     which role totals sum to zero; only then, and only for such roles, a second pass sums their
     employed and contracted hours. The fact rows are typed in a single scan with the batch
-    choice broadcast into it, and are never shuffled. A landing history too long to gather on
-    the driver is handled with the same aggregates kept distributed.
+    choice joined into it.
     """
     cols = [c for c in raw.columns if c not in ("source_file", "batch_id")]
-    profile = landing_profile(raw)
-    profile_rows = profile.limit(PROFILE_ROW_LIMIT + 1).collect()  # one row per landed file and batch
-    if len(profile_rows) <= PROFILE_ROW_LIMIT:
-        latest = latest_from_profile(profile_rows)
-        fallbacks = current_landing_fallbacks(raw, profile_rows, latest) if role_total_fallback else {}
-        latest_df = latest_table(raw.sparkSession, latest)
-    else:
-        profile = cut_lineage(profile)
-        latest_df = profile.groupBy("_file_name").agg(F.max("_batch").alias("_batch"))
-        fallbacks = _distributed_fallbacks(raw, profile, latest_df) if role_total_fallback else {}
-    current = current_batch(raw, latest=latest_df)
+    profile = stored_side(landing_profile(raw))
+    latest = stored_side(latest_landings(profile))
+    fallbacks = current_landing_fallbacks(raw, profile, latest) if role_total_fallback else {}
+    current = current_batch(raw, latest=latest)
     return daily_rows(current.select(*cols), fallbacks).select(*DAILY_COLUMNS)
 
 

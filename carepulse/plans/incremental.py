@@ -20,11 +20,10 @@ from carepulse.operators.silver import (
     current_landing_fallbacks,
     daily_rows,
     landing_profile,
-    latest_from_profile,
-    latest_table,
+    latest_landings,
 )
 from carepulse.schemas import DAILY_COLUMNS, GOLD_COLUMNS
-from carepulse.session import broadcast_if_small
+from carepulse.session import stored_side
 
 KEY = ["provider_id", "year_month"]
 
@@ -106,15 +105,13 @@ def _null_safe_equal(a: DataFrame, b: DataFrame, cols: list[str], tolerance: flo
     return cond
 
 
-def affected_keys(raw_upto: DataFrame, touched_files: list[str]) -> DataFrame:
-    """Facility-months whose rows can change when a batch touching ``touched_files`` is added.
+def affected_keys(raw_upto: DataFrame, touched_files: DataFrame) -> DataFrame:
+    """Facility-months whose rows can change when a batch touching ``touched_files`` (_f) is added.
 
     Every file landed in the new batch replaces its older landings, so the keys are those of
     all records (any batch up to the new one) of those files.
     """
-    spark = raw_upto.sparkSession
-    files = F.broadcast(spark.createDataFrame([(f,) for f in sorted(touched_files)], "_f string"))
-    touched = raw_upto.join(files, file_name_of("source_file") == F.col("_f"), "left_semi")
+    touched = raw_upto.join(touched_files, file_name_of("source_file") == F.col("_f"), "left_semi")
     d = parse_work_date(F.col("WorkDate"))
     return touched.select(
         strip_ws(F.col("PROVNUM")).alias("provider_id"), F.date_format(d, "yyyy-MM").alias("year_month")
@@ -124,7 +121,7 @@ def affected_keys(raw_upto: DataFrame, touched_files: list[str]) -> DataFrame:
 def upsert_gold(spark: SparkSession, store: str, fresh: DataFrame, keys: DataFrame | None) -> bool:
     """Write the changes that turn the stored table into ``fresh`` within ``keys`` (None = all).
 
-    ``keys`` is the (provider_id, year_month) scope, already prepared with broadcast_if_small.
+    ``keys`` is the (provider_id, year_month) scope, already prepared with stored_side.
     Appends one version holding the rows that are new or changed and a tombstone for every
     in-scope stored facility-month missing from ``fresh``; writes nothing when nothing changed.
     Returns whether a version was written.
@@ -158,25 +155,23 @@ def merge_batch(raw: DataFrame, provider: DataFrame, store: str, new_batch: str)
     """
     spark = raw.sparkSession
     upto_raw = raw.where(F.col("batch_id") <= new_batch)
-    profile_rows = landing_profile(upto_raw).collect()  # one row per landed file and batch
-    before_rows = [r for r in profile_rows if r["_batch"] < new_batch]
-    latest_after = latest_from_profile(profile_rows)
-    latest_before = latest_from_profile(before_rows)
-    flags_after = current_landing_fallbacks(upto_raw, profile_rows, latest_after)
-    flags_before = current_landing_fallbacks(upto_raw, before_rows, latest_before)
+    profile = stored_side(landing_profile(upto_raw))
+    before = profile.where(F.col("_batch") < new_batch)
+    latest = stored_side(latest_landings(profile))
+    flags_after = current_landing_fallbacks(upto_raw, profile, latest)
+    flags_before = current_landing_fallbacks(upto_raw, before, stored_side(latest_landings(before)))
 
     cols = [c for c in raw.columns if c not in ("source_file", "batch_id")]
-    current_upto = current_batch(upto_raw, latest=latest_table(spark, latest_after)).select(*cols)
-    daily = daily_rows(current_upto, flags_after).select(*DAILY_COLUMNS)
+    daily = daily_rows(current_batch(upto_raw, latest=latest).select(*cols), flags_after).select(*DAILY_COLUMNS)
 
-    stored = read_current(spark, store)
-    touched = sorted({r["_file_name"] for r in profile_rows if r["_batch"] == new_batch})
-    if stored is None or flags_after != flags_before:
+    if read_current(spark, store) is None or flags_after != flags_before:
         keys = None
         fresh = build_gold_monthly(daily, provider)
     else:
-        keys = broadcast_if_small(affected_keys(upto_raw, touched), stored=True)
+        touched = profile.where(F.col("_batch") == new_batch).select(F.col("_file_name").alias("_f")).distinct()
+        keys = stored_side(affected_keys(upto_raw, touched))
         fresh = build_gold_monthly(daily.join(keys, [daily[c].eqNullSafe(keys[c]) for c in KEY], "left_semi"), provider)
+    fresh = stored_side(fresh)
 
     upsert_gold(spark, store, fresh, keys)
     return read_current(spark, store)

@@ -1,20 +1,12 @@
-"""Session-level helpers: shared work folders and size-checked broadcast joins."""
+"""Session-level helpers: shared work folders, lasting folders and stored join sides."""
 
 from __future__ import annotations
 
-import re
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a join side may have before it is broadcast to every executor.
-# Dimension tables (facilities, files, dates) are checked against this bound at run time;
-# larger sides are joined by a shuffle instead.
-BROADCAST_ROW_LIMIT = 200_000
-
-_SHUFFLE = re.compile(r"Exchange (hashpartitioning|rangepartitioning|RoundRobinPartitioning|SinglePartition)")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,24 +36,25 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, stored: bool = False) -> DataFrame:
-    """Broadcast a join side only when it provably holds at most ``max_rows`` rows.
+def stored_side(df: DataFrame) -> DataFrame:
+    """Store a reduced join side (a dimension, a per-file aggregate) and read it back.
+
+    It is computed once however many plans join it, and its size in bytes is then known, so Spark
+    broadcasts it below its own threshold and shuffles beyond it.
+    """
+    path = work_dir(df.sparkSession, "join_sides")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def lasting_dir(spark: SparkSession, name: str, data_folder: str) -> str:
+    """A folder that later sessions find again, for tables and state built from ``data_folder``.
 
-    The side is expected to be an already-reduced table (a dimension, a per-file aggregate).
-    It is computed once: by default at most ``max_rows + 1`` rows are fetched, and when that
-    proves it small it becomes a local relation marked for broadcast, so the plans that join it
-    never recompute it. With ``stored`` the side is instead written to the shared checkpoint
-    folder and counted there, which suits sides of tens of thousands of rows. Beyond the bound
-    the side is returned unmarked and Spark plans a shuffle join, where adaptive execution can
-    still split skewed partitions.
+    It lies beside the sessions' own checkpoint folders; every data folder has its own.
     """
-    if stored:
-        kept = cut_lineage(df)
-        return kept if kept.limit(max_rows + 1).count() > max_rows else F.broadcast(kept)
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    digest = hashlib.sha256(data_folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/carepulse/{name}/{digest}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -79,7 +72,10 @@ def local_path(uri: str) -> str:
 
     Such code needs a folder mounted at the same path on every executor.
     """
-    return uri[len("file:"):] if uri.startswith("file:") else uri
+    scheme, colon, rest = uri.partition(":")
+    if colon and "/" not in scheme and scheme != "file":
+        raise ValueError(f"{uri} is not a mounted folder; name one that every executor mounts at the same path")
+    return "/" + rest.lstrip("/") if colon and scheme == "file" else uri
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -89,20 +85,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy per-row work, when needed.
-
-    A scan yields one task per file split; a small input held in a few large row groups can
-    yield fewer tasks than the cluster has cores, leaving most of them idle while text is
-    parsed. Only then are the rows dealt round-robin over the cores (a cheap shuffle of a small
-    input). A large input already has many splits and is left untouched, so no shuffle is added
-    where it would cost the most.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    # A plan that already shuffles is as wide as its shuffle; asking it for its partition count
-    # would make adaptive execution run those shuffle stages early, so it is left alone.
-    if _SHUFFLE.search(df._jdf.queryExecution().executedPlan().toString()):
-        return df
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, through the cluster's file system client."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())

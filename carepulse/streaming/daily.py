@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from carepulse.functions import file_name_of
 from carepulse.operators.silver import daily_rows, hours_or_zero
 from carepulse.schemas import DAILY_COLUMNS, METRIC_ROLES
-from carepulse.session import broadcast_if_small, path_exists, work_dir
+from carepulse.session import stored_side, path_exists, work_dir
 from carepulse.sources.tables import read_table_stream
 
 
@@ -78,7 +78,7 @@ def rebuild_files(spark: SparkSession, state: DailyStreamState, files: DataFrame
     current = current_batches(spark, state).select("_file_name", "batch_id")
     if files is not None:
         current = current.join(files, "_file_name", "left_semi")
-    current = broadcast_if_small(current)
+    current = stored_side(current)
     raw = spark.read.parquet(state.raw)
     records = raw.join(current, ["_file_name", "batch_id"], "left_semi")
     rows = daily_rows(records, flags, keep=["_file_name"]).select(*DAILY_COLUMNS, "_file_name")
@@ -136,8 +136,8 @@ def read_daily(spark: SparkSession, state: DailyStreamState) -> DataFrame:
     return spark.read.parquet(state.daily).where(~F.col("_marker")).select(*DAILY_COLUMNS)
 
 
-def stream_daily_staffing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_staffing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the daily-table stream over the raw staffing table until it is fully read."""
-    state = DailyStreamState(work_dir(spark, "stream_daily"))
+    state = DailyStreamState(root or work_dir(spark, "stream_daily"))
     start(read_table_stream(spark, folder, "staffing_daily_raw"), state).awaitTermination()
     return read_daily(spark, state)

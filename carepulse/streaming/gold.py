@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carepulse.operators.gold import build_gold_monthly
 from carepulse.operators.silver import build_silver_provider
 from carepulse.plans.incremental import KEY, read_current, upsert_gold
-from carepulse.session import broadcast_if_small, path_exists, work_dir
+from carepulse.session import stored_side, path_exists, work_dir
 from carepulse.sources.tables import provider_raw, read_table_stream
 from carepulse.streaming import daily as daily_stream
 
@@ -28,7 +28,7 @@ def _daily_keys(spark: SparkSession, state: daily_stream.DailyStreamState, files
     if not path_exists(spark, state.daily):
         return spark.createDataFrame([], "provider_id string, year_month string")
     d = spark.read.parquet(state.daily).where(~F.col("_marker"))
-    return d.join(broadcast_if_small(files), "_file_name", "left_semi").select(*KEY).distinct()
+    return d.join(stored_side(files), "_file_name", "left_semi").select(*KEY).distinct()
 
 
 def process_batch(state, store: str, provider: DataFrame, batch: DataFrame, epoch: int) -> None:
@@ -44,7 +44,7 @@ def process_batch(state, store: str, provider: DataFrame, batch: DataFrame, epoc
     if flipped or read_current(spark, store) is None:
         upsert_gold(spark, store, build_gold_monthly(daily, provider), None)
     else:
-        keys = broadcast_if_small(old_keys.unionByName(_daily_keys(spark, state, touched)).distinct(), stored=True)
+        keys = stored_side(old_keys.unionByName(_daily_keys(spark, state, touched)).distinct())
         scoped = daily.join(keys, [daily[c].eqNullSafe(keys[c]) for c in KEY], "left_semi")
         upsert_gold(spark, store, build_gold_monthly(scoped, provider), keys)
     daily_stream.store_flags(spark, state, flags)
@@ -64,7 +64,7 @@ def start(stream: DataFrame, root: str, provider: DataFrame, trigger_once: bool
     return writer.start()
 
 
-def stream_gold_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def stream_gold_monthly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the gold stream over the raw staffing table until it is fully read."""
     root = work_dir(spark, "stream_gold")
     provider = build_silver_provider(provider_raw(spark, folder)).cache()

@@ -82,12 +82,3 @@ def test_compaction_keeps_the_table(spark, tmp_path):
     merged = normalized(incremental.merge_batch(raw, provider, store, "2").collect())
     assert incremental.compact(spark, store) == 2
     assert normalized(incremental.read_current(spark, store).collect()) == merged
-
-
-def test_long_landing_history_takes_the_distributed_path(spark, monkeypatch):
-    from carepulse.operators import silver
-
-    raw = spark.createDataFrame(BATCH1 + BATCH2, SCHEMA)
-    want = normalized(build_silver_daily_staffing(raw).collect())
-    monkeypatch.setattr(silver, "PROFILE_ROW_LIMIT", 1)
-    assert normalized(silver.build_silver_daily_staffing(raw).collect()) == want
