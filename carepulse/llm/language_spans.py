@@ -14,11 +14,10 @@ name comes first; an empty table gives an empty result.
 from __future__ import annotations
 
 import bisect
-import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +38,7 @@ LEARN_FROM = 3000
 SWITCH = 12.0
 UNKNOWN = "und"
 LONGEST_GRAM = 4
+SLOT_BITS = 18
 
 _STARTS = [start for start, _ in SCRIPTS]
 WORDS = re.compile(r"[^\W\d_]+")
@@ -48,69 +48,91 @@ def script(word: str) -> str:
     return SCRIPTS[bisect.bisect(_STARTS, ord(word[0])) - 1][1]
 
 
-def grams(word: str) -> list[str]:
-    """The word's letter sequences; a space marks its ends."""
-    padded = f" {word.lower()} "
-    return [padded[i : i + n] for n in range(1, LONGEST_GRAM + 1) for i in range(len(padded) - n + 1)]
+def gram_slots(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the letter sequences that begin at each letter of the words, one row for each length.
+
+    A space marks both ends of a word. Slot 0 is for sequences that would leave it. Also returns
+    where each word begins.
+    """
+    padded = [f" {word.lower()} " for word in words]
+    lengths = np.array([len(word) for word in padded])
+    ends = np.cumsum(lengths)
+    letters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    left = np.repeat(ends, lengths) - np.arange(len(letters))
+    slots, code = np.zeros((LONGEST_GRAM, len(letters)), np.int64), np.zeros(len(letters), np.uint32)
+    for n in range(LONGEST_GRAM):
+        code = code * np.uint32(0x9E3779B1) + np.append(letters[n:], np.zeros(min(n, len(letters)), np.uint32)) + np.uint32(n)
+        mixed = (code ^ (code >> np.uint32(15))) * np.uint32(0x85EBCA6B)
+        slots[n] = np.where(left > n, (mixed >> np.uint32(32 - SLOT_BITS)) | np.uint32(1), 0)
+    return slots, ends - lengths
 
 
 @dataclass(frozen=True)
 class Model:
-    """Languages, log-likelihoods of letter sequences for each, and the languages that use a script."""
+    """Languages, the log-likelihoods of letter sequences for each by slot, and the languages that use a script."""
 
     languages: tuple[str, ...]
-    weights: dict[str, tuple[float, ...]]
+    weights: np.ndarray
     scripts: dict[str, tuple[int, ...]]
 
 
 def learn(rows: list[tuple[str, str]]) -> Model:
     """Learn from (language, text) pairs. A script belongs to the languages with a hundredth of their words in it."""
-    counts, scripts = defaultdict(Counter), defaultdict(Counter)
+    found = defaultdict(Counter)
     for language, text in rows:
-        for word, n in Counter(WORDS.findall(text)).items():
-            scripts[language][script(word)] += n
-            for gram in grams(word):
-                counts[language][gram] += n
-    if not counts:
-        return Model((), {}, {})
-    languages = tuple(sorted(counts))
-    seen = sorted({gram for c in counts.values() for gram, n in c.items() if n > 1})
-    logs = np.array([[math.log(counts[x][gram] + 0.5) for gram in seen] for x in languages])
-    logs -= np.array([[math.log(sum(counts[x].values()) + 0.5 * len(seen))] for x in languages]).reshape(-1, 1)
-    # Sequences of one word overlap, so each counts for less than an independent sign would.
-    logs = (logs - logs.mean(axis=0)) / LONGEST_GRAM
-    used = defaultdict(list)
+        found[language].update(WORDS.findall(text))
+    languages = tuple(sorted(x for x in found if found[x]))
+    counts, used = np.zeros((1 << SLOT_BITS, len(languages))), defaultdict(list)
     for i, language in enumerate(languages):
-        for name, n in scripts[language].items():
-            if 100 * n >= sum(scripts[language].values()):
+        words, times = [*found[language]], np.array([*found[language].values()])
+        slots, starts = gram_slots(words)
+        each = np.repeat(times, np.diff(starts, append=slots.shape[1]))
+        counts[:, i] = np.bincount(slots.ravel(), np.tile(each, LONGEST_GRAM), 1 << SLOT_BITS)
+        scripts = Counter()
+        for word, n in found[language].items():
+            scripts[script(word)] += n
+        for name, n in scripts.items():
+            if 100 * n >= times.sum():
                 used[name].append(i)
-    return Model(languages, dict(zip(seen, map(tuple, logs.T.tolist()), strict=True)), {k: tuple(v) for k, v in used.items()})
+    counts[0] = 0
+    seen = counts.sum(axis=1) > 1
+    logs = np.log(counts[seen] + 0.5) - np.log(counts.sum(axis=0) + 0.5 * seen.sum())
+    weights = np.zeros(counts.shape, np.float32)
+    if languages:
+        # Sequences of one word overlap, so each counts for less than an independent sign would.
+        weights[seen] = (logs - logs.mean(axis=1, keepdims=True)) / LONGEST_GRAM
+    return Model(languages, weights, {k: tuple(v) for k, v in used.items()})
 
 
 class WordScores(dict):
-    """Row number of each word seen so far in ``table``, which holds its score for every language."""
+    """Row of each word seen so far in ``table``, which holds its score for every language."""
 
     LIMIT = 400_000
 
     def __init__(self, model: Model):
         super().__init__()
-        self.model, self.table = model, np.zeros((1024, len(model.languages)), np.float32)
+        self.model, self.new = model, []
+        self.table = np.zeros((0, len(model.languages)), np.float32)
 
     def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        weights = self.model.weights
-        known = [weights[gram] for gram in grams(word[:64]) if gram in weights]
-        self.table[row] = [sum(x) for x in zip(*known, strict=True)] if known else 0
-        users = self.model.scripts.get(script(word))
-        if users and len(users) < self.table.shape[1]:
-            others = np.ones(self.table.shape[1], bool)
-            others[list(users)] = False
-            self.table[row, others] = self.table[row].min() - SWITCH
-        self[word] = row
+        self[word] = row = len(self)
+        self.new.append(word)
         return row
 
+    def of(self, words: list[list[str]]) -> np.ndarray:
+        """The scores of all words, one text after another. New words are scored together."""
+        rows = np.fromiter((self[w] for ws in words for w in ws), np.int64)
+        if self.new:
+            slots, starts = gram_slots(self.new)
+            fresh = np.add.reduceat(self.model.weights[slots].sum(axis=0), starts, axis=0)
+            for i, users in enumerate(map(self.model.scripts.get, map(script, self.new))):
+                if users and len(users) < fresh.shape[1]:
+                    others = np.ones(fresh.shape[1], bool)
+                    others[list(users)] = False
+                    fresh[i, others] = fresh[i].min() - SWITCH
+            self.table, self.new = np.concatenate([self.table, fresh]), []
+        return self.table[rows]
+
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, switch: float) -> np.ndarray:
     """The best language of every word. The rows of ``scores`` are the words of all texts, one text after another.
@@ -146,8 +168,7 @@ def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame
     def label(texts: list[str], known: WordScores):
         words = [WORDS.findall(text) if model.languages else [] for text in texts]
         lengths = np.array([len(w) for w in words], np.int64)
-        rows = np.fromiter((known[w] for ws in words for w in ws), np.int64, lengths.sum())
-        labels = viterbi(known.table[rows], lengths, switch) if len(rows) else rows
+        labels = viterbi(known.of(words), lengths, switch) if lengths.any() else lengths
         ends = np.cumsum(lengths)
         for text, ws, a, b in zip(texts, words, ends - lengths, ends, strict=True):
             if not ws:
