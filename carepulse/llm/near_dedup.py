@@ -121,10 +121,8 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` hundredths of their union."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # Both sides grow with the corpus, so this is a shuffle join at every size.
-    texts = stored(id_and_text(docs).join(wanted.hint("merge"), "doc_id", "left_semi"), "candidate_texts")
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    # Both joins read the texts from the same shuffle; either can split the pairs of a crowded centre.
+    side = lambda name: id_and_text(docs).select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
 
     def run(batches):
         hashes = WordHashes()
