@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import analysis, dashboard, ingest, integrity, profiling, quality, reports, silver
+from carepulse.operators import analysis, dashboard, follow_up, ingest, integrity, profiling, quality, reports, silver
 from carepulse.operators.gold import build_gold_monthly as _gold_from
 from carepulse.plans import extracts, ingest_runs, pipeline
 from carepulse.session import cut_lineage, lasting_dir, local_path, stored_side, work_dir
@@ -351,3 +351,19 @@ def role_mix_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_peer_rank(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.state_peer_rank(gold_monthly(spark, folder))
+
+
+# ---------------------------------------------------------------- follow-up lists
+
+def low_staffing_alerts(
+    spark: SparkSession, folder: str, threshold: float = 3.48, percentile: float | None = None, min_months: int = 2
+) -> DataFrame:
+    return follow_up.low_staffing_alerts(stored_gold(spark, folder), threshold, percentile, min_months)
+
+
+def contract_reliance_trend(spark: SparkSession, folder: str, share: float = 0.25) -> DataFrame:
+    return follow_up.contract_reliance_trend(gold_monthly(spark, folder), share)
+
+
+def staffing_outlier_days(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    return follow_up.staffing_outlier_days(silver_daily(spark, folder), factor)

@@ -443,3 +443,34 @@ SELECT provider_id, year_month, state, avg_total_nurse_hours_per_resident_day,
 FROM gold
 WHERE state IS NOT NULL AND avg_total_nurse_hours_per_resident_day IS NOT NULL
   AND provider_id IS NOT NULL AND provider_id <> ''"""
+
+_FACILITY_MONTHS = CURATED_TABLES_CTE + """, facility_months AS (
+  SELECT *, CAST(left(year_month, 4) AS INT) * 12 + CAST(right(year_month, 2) AS INT) AS month_no,
+    round(avg_total_nurse_hours_per_resident_day + 1e-9, 6) AS hprd,
+    round(avg_contract_staff_ratio + sign(avg_contract_staff_ratio) * 1e-9, 6) AS contract_ratio
+  FROM gold WHERE provider_id <> '')"""
+
+LOW_STAFFING_ALERTS = _FACILITY_MONTHS + """,
+low AS (SELECT *, month_no - row_number() OVER (PARTITION BY provider_id ORDER BY month_no) AS run
+  FROM facility_months WHERE hprd < 3.48)
+SELECT provider_id, year_month, provider_name, state, hprd, CAST(3.48 AS DOUBLE) AS limit_hprd,
+  count(*) OVER (PARTITION BY provider_id, run) AS run_months
+FROM low QUALIFY run_months >= 2"""
+
+CONTRACT_RELIANCE_TREND = _FACILITY_MONTHS + """
+SELECT m.provider_id, m.year_month, m.provider_name, m.state, m.contract_ratio,
+  round(m.contract_ratio - b.contract_ratio, 6) AS ratio_change,
+  CASE WHEN m.contract_ratio > 0.25 THEN m.month_no - coalesce(
+    (SELECT max(s.month_no) FROM facility_months s WHERE s.provider_id = m.provider_id
+       AND s.month_no < m.month_no AND (s.contract_ratio IS NULL OR s.contract_ratio <= 0.25
+         OR NOT EXISTS (SELECT 1 FROM facility_months n WHERE n.provider_id = s.provider_id AND n.month_no = s.month_no + 1))),
+    (SELECT min(s.month_no) - 1 FROM facility_months s WHERE s.provider_id = m.provider_id)) ELSE 0 END AS months_above
+FROM facility_months m LEFT JOIN facility_months b ON b.provider_id = m.provider_id AND b.month_no = m.month_no - 1"""
+
+STAFFING_OUTLIER_DAYS = CURATED_TABLES_CTE + """,
+days AS (SELECT provider_id, work_date, mds_census, total_nurse_hours, total_nurse_hours_per_resident_day AS hprd
+  FROM silver_daily WHERE provider_id <> '' AND total_nurse_hours_per_resident_day IS NOT NULL),
+usual AS (SELECT provider_id, quantile_cont(hprd, 0.5) AS usual_hprd FROM days GROUP BY provider_id)
+SELECT days.*, usual_hprd, CASE WHEN hprd > 3 * usual_hprd THEN 'high' ELSE 'low' END AS direction
+FROM days JOIN usual USING (provider_id)
+WHERE usual_hprd > 0 AND (hprd > 3 * usual_hprd OR hprd < usual_hprd / 3)"""

@@ -50,6 +50,9 @@ CASES = {
     "metric_readiness": ref.METRIC_READINESS,
     "detect_changes": ref.DETECT_CHANGES,
     "current_raw_paths": ref.CURRENT_RAW_PATHS,
+    "low_staffing_alerts": ref.LOW_STAFFING_ALERTS,
+    "contract_reliance_trend": ref.CONTRACT_RELIANCE_TREND,
+    "staffing_outlier_days": ref.STAFFING_OUTLIER_DAYS,
 }
 
 
