@@ -8,6 +8,8 @@ under the session's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.operators import analysis, dashboard, follow_up, ingest, integrity, profiling, quality, reports, silver
@@ -70,6 +72,14 @@ def build_curated_tables(spark: SparkSession, folder: str, root: str | None = No
     return pipeline.build_curated_tables(staffing_raw(spark, folder), provider_raw(spark, folder), curated_layout(spark, folder, root))
 
 
+def register_tables(spark: SparkSession, folder: str, root: str | None = None, database: str | None = None) -> DataFrame:
+    """Build the curated tables and give them names for SQL; every root has a database of its own by default."""
+    build_curated_tables(spark, folder, root)
+    layout = curated_layout(spark, folder, root)
+    own = f"staffing_curated_{hashlib.sha256(layout.root.encode()).hexdigest()[:8]}"
+    return pipeline.register_tables(spark, layout, database or own)
+
+
 def staffing_rejects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Quarantine current-batch records whose work date cannot be read, next to the daily table."""
     rejects = silver.staffing_rejects(staffing_raw(spark, folder))
@@ -316,13 +326,20 @@ def detect_changes(spark: SparkSession, folder: str, run=None) -> DataFrame:
     return ingest.detect_changes(ingest.run_rows(listing, run), read_table(spark, folder, "ingest_manifest"))
 
 
+def _land_run(spark: SparkSession, folder: str, run, root: str | None) -> tuple[DataFrame | None, DataFrame]:
+    listing, manifest, contents = (read_table(spark, folder, t) for t in ["source_listing", "ingest_manifest", "source_file_bytes"])
+    return ingest_runs.land_run(listing, manifest, root or work_dir(spark, "ingestion"), run, contents)
+
+
+def land_files(spark: SparkSession, folder: str, run=None, root: str | None = None) -> DataFrame:
+    """Copy the files that one listing run must load, store the new manifest and return each file's outcome."""
+    landed, manifest = _land_run(spark, folder, run, root)
+    return ingest.landing_report(spark.createDataFrame([], ingest.LANDING_SCHEMA) if landed is None else landed, manifest)
+
+
 def ingest_source_files(spark: SparkSession, folder: str, run=None, root: str | None = None) -> DataFrame:
-    """Apply one listing run to the manifest and return the new snapshot."""
-    listing = read_table(spark, folder, "source_listing")
-    manifest = read_table(spark, folder, "ingest_manifest")
-    return ingest_runs.ingest_run(listing, manifest, root or work_dir(spark, "manifest_snapshots"), run).select(
-        *ingest.manifest_columns()
-    )
+    """Copy the files that one listing run must load and return the new manifest."""
+    return _land_run(spark, folder, run, root)[1].select(*ingest.manifest_columns())
 
 
 def replay_ingest_runs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

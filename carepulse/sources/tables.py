@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.session import is_folder
 
-RAW_TABLES = ["staffing_daily_raw", "provider_info_raw", "source_listing", "ingest_manifest", "landed_files"]
+RAW_TABLES = ["staffing_daily_raw", "provider_info_raw", "source_listing", "ingest_manifest", "source_file_bytes", "landed_files"]
 
 
 def table_path(folder: str, name: str) -> str:
