@@ -8,8 +8,13 @@ agree on all values of a band share a bucket.
 Documents with equal sets are one node from the start. In a small bucket all nodes are compared. In a
 larger one they are compared with its centre, the node that shares the most buckets: near copies of
 one text are all close to its central versions, so this joins them without a pair for every two
-copies. Narrow bands, which only the closest documents share, join the groups at the edges. Every
-link is confirmed on the full sets, and linked documents form components.
+copies. Every link is confirmed on the full sets, and linked documents form components.
+
+Where a larger bucket still holds several components, as texts on one template do, their nodes are
+compared by rare shingles. Two similar sets share so many shingles that, with the rarest first, one of
+them stands near the start of both. This finds every similar pair that is left, and texts that share
+only a template are not paired. Only a shingle that is rare for its documents and still stands in
+very many of them makes many pairs.
 
 Odd input: a document without words has an empty set and no links; one with fewer words than a
 shingle has its whole word sequence as the only shingle; a NULL id has no links and stays; rows that
@@ -23,7 +28,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.llm.components import components
@@ -105,11 +110,14 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
     return id_and_text(docs).mapInArrow(run, "doc_id long, n_shingles long, same binary, buckets array<long>")
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (``a`` > ``b``) to compare, from ``node`` and its ``buckets``."""
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``node``, ``bucket`` and its number of nodes ``n``, for buckets with several nodes."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(members.join(crowded, "bucket"), "shared_buckets")
+    return members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Distinct pairs (``a`` > ``b``) to compare first: all of a small bucket, and each node with a bucket's centre."""
     weight = shared.groupBy("node").agg(F.sum("n").alias("weight"))
     centre = shared.join(weight, "node").groupBy("bucket").agg(F.max_by("node", F.struct("weight", -F.col("node"))).alias("centre"))
     to_centre = shared.join(centre, "bucket").select("node", F.col("centre").alias("other"))
@@ -119,6 +127,48 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
 
 
+def unsettled(shared: DataFrame, linked: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the nodes in larger buckets that hold more than one component."""
+    larger = shared.where(F.col("n") > SMALL_BUCKET).join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = larger.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return larger.join(several, "bucket", "left_semi").select("node", "component").distinct()
+
+
+def pairs_by_rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Distinct pairs (``a`` > ``b``) of different components, with all that share ``percent`` hundredths of their union.
+
+    ``texts`` has ``doc_id``, ``text`` and ``component``. Shingles of a single component come first in
+    the order, as they join nothing, then the others from rare to common. If the first shingle that two
+    sets share stands at ``place``, they share at most the ``size - place`` from there on.
+    """
+
+    def run(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            sets = [shingles(text.as_py(), width, hashes) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    batch.column("component"),
+                    pa.array([xxhash.xxh3_64_intdigest(x.tobytes()) >> 1 for x in sets], pa.int64()),
+                    pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
+                ],
+                names=["node", "component", "own", "shingles"],
+            )
+
+    sets = texts.select("doc_id", "component", "text").mapInArrow(run, "node long, component long, own long, shingles array<long>")
+    each = stored(sets.select("node", "component", "own", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")), "shingles")
+    joining = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    one_set = Window.partitionBy("node", "own")
+    place = F.col("size") - F.count("*").over(one_set) + F.row_number().over(one_set.orderBy("n", "shingle")) - 1
+    early = each.join(joining.select("shingle", "n"), "shingle").withColumn("place", place).where(100 * (F.col("size") - F.col("place")) >= percent * F.col("size"))
+    early = stored(early.select("shingle", "node", "component", "size", "place"), "early_shingles")
+    a, b = early.alias("a"), early.alias("b")
+    enough = [(100 + percent) * (F.col(f"{x}.size") - F.col(f"{x}.place")) >= percent * (F.col("a.size") + F.col("b.size")) for x in "ab"]
+    both = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & F.expr("a.node > b.node AND a.component <> b.component") & enough[0] & enough[1])
+    return both.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` hundredths of their union."""
     # Both joins read the texts from the same shuffle; either can split the pairs of a crowded centre.
@@ -138,6 +188,15 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def merged(nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``component`` and the one it belongs ``to``, by the links between the components of ``nodes``."""
+    texts = stored(id_and_text(docs).join(nodes.withColumnRenamed("node", "doc_id"), "doc_id"), "unsettled_texts")
+    links = confirmed(stored(pairs_by_rare_shingles(texts, width, percent), "further_pairs"), texts, width, percent)
+    side = lambda name: nodes.select(F.col("node").alias(name), F.col("component").alias(f"component_{name}"))
+    between = links.join(side("a"), "a").join(side("b"), "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
+    return components(between).select(F.col("node").alias("component"), F.col("component").alias("to"))
+
+
 def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -148,9 +207,13 @@ def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         sketches.where("same IS NOT NULL AND doc_id IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")),
         "distinct_sets",
     )
-    pairs = stored(candidate_pairs(sets), "candidate_pairs")
+    shared = stored(shared_buckets(sets), "shared_buckets")
+    pairs = stored(candidate_pairs(shared), "candidate_pairs")
     linked = components(confirmed(pairs, docs, width, percent))
     found = sets.select("same", "node").join(linked, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
+    left = stored(unsettled(shared, linked), "unsettled")
+    if not left.isEmpty():
+        found = found.join(merged(left, docs, width, percent), "component", "left").select("same", F.coalesce("to", "component").alias("component"))
     return sketches.drop("buckets").join(found, "same", "left").select(
         "doc_id",
         "n_shingles",

@@ -45,6 +45,22 @@ def test_components_of_all_pairs(spark, width, percent):
     assert got == brute_force(rows, width, percent)
 
 
+def test_near_copies_within_a_template_family(spark):
+    rng = random.Random(9)
+    fresh = lambda n: [f"x{rng.randrange(10**9)}" for _ in range(n)]
+    template, rows = fresh(400), []
+    for i in range(240):
+        # All share the template, which is a little too little; every fourth text has a near copy.
+        own = fresh(43)
+        rows.append((2 * i, " ".join(template + own)))
+        if i % 4 == 0:
+            rows.append((2 * i + 1, " ".join(template + own[:12] + fresh(31))))
+    want = brute_force(rows, 3, 85)
+    assert sum(label != i for i, (_, label) in want.items()) == 60
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in nd.group_near_copies(docs, 3, 85).collect()} == want
+
+
 def test_documents_that_stay(spark):
     rows = [(3, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (5, "x"), (5, "x"), (6, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'clash' AS kept")
