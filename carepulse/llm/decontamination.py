@@ -1,6 +1,7 @@
 """Finding benchmark passages in documents by q-gram lemma filtering.
 
-Benchmark items are split into overlapping passages. If a passage of n characters stands in a document
+A passage is any ``PASSAGE`` characters in a row of a benchmark item, or the whole of a shorter item, so
+an excerpt of that length is found wherever it begins. If a passage of n characters stands in a document
 with at most e edits, the two share at least n + 1 - q - q * e character q-grams, and these lie in a
 band of neighbouring diagonals (position in the document less position in the item). Shared q-grams
 are counted in overlapping diagonal bands; only passages that reach the bound are verified, by
@@ -15,6 +16,8 @@ side gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +35,8 @@ BENCHMARK_CHARS = 50_000_000
 # Documents are read together in runs of about this many characters.
 RUN_CHARS = 1 << 20
 TABLE_BITS = 22
+# Passages that are aligned together.
+ALIGNED = 1000
 
 _GAP = "\0" * (2 * PASSAGE)
 _BASE = np.uint32(0x9E3779B1)
@@ -59,21 +64,23 @@ def gram_hashes(text: np.ndarray) -> np.ndarray:
     return (ten ^ (ten >> np.uint32(15))) * np.uint32(0x85EBCA6B)
 
 
-def best_end(passage: np.ndarray, region: np.ndarray) -> tuple[int, int]:
-    """Fewest edits that turn the passage into a part of the region, and where that part ends."""
-    at = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for i, char in enumerate(passage, 1):
+def best_end(passage: np.ndarray, region: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits that turn the passage into a part of the region, and where that part ends.
+
+    Several passages of one length, each with its region, can be given as the rows of two arrays.
+    """
+    at = np.arange(region.shape[-1] + 1, dtype=np.int16)
+    row = np.zeros((*region.shape[:-1], len(at)), np.int16)
+    for i in range(passage.shape[-1]):
         new = np.empty_like(row)
-        new[0] = i
-        new[1:] = np.minimum(row[1:] + 1, row[:-1] + (region != char))
-        row = np.minimum.accumulate(new - at) + at
-    end = int(row.argmin())
-    return int(row[end]), end
+        new[..., 0] = i + 1
+        new[..., 1:] = np.minimum(row[..., 1:] + 1, row[..., :-1] + (region != passage[..., i, None]))
+        row = np.minimum.accumulate(new - at, axis=-1) + at
+    return row.min(axis=-1), row.argmin(axis=-1)
 
 
 class Benchmark:
-    """The items' passages and an index from q-gram to the places where it stands."""
+    """The items and an index from q-gram to the places where it stands."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [i for i, _ in items]
@@ -96,12 +103,36 @@ class Benchmark:
         places = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
         return np.repeat(at, times), self.item[places], self.offset[places]
 
-    def passages(self, item: int) -> list[tuple[int, int]]:
-        """Start and end of the passages of an item: halfway overlapping, the last one at its end."""
-        length = len(self.texts[item])
-        if length <= PASSAGE:
-            return [(0, length)]
-        return [(a, a + PASSAGE) for a in [*range(0, length - PASSAGE, PASSAGE // 2), length - PASSAGE]]
+    def verified(self, text: np.ndarray, number: int, offsets: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Start, end and edits of the passages of an item, from q-grams shared in one diagonal band."""
+        item = self.texts[number]
+        size = min(PASSAGE, len(item))
+        edits = int(size * EDIT_SHARE)
+        grams = np.unique(offsets)
+        starts = np.arange(max(0, grams[0] + Q - size), min(len(item) - size, grams[-1]) + 1)
+        inside = np.searchsorted(grams, starts + size - Q, "right") - np.searchsorted(grams, starts)
+        starts = starts[inside >= max(1, size + 1 - Q - Q * edits)]
+        if not len(starts):
+            return
+        read = lambda at: np.where((at >= 0) & (at < len(text)), text[at.clip(0, len(text) - 1)], 0)
+        shift = places - offsets
+        low, length = int(shift.min()) - edits, int(np.ptp(shift)) + size + 2 * edits
+        # Passages that stand there word for word on the main diagonal need no alignment.
+        main = int(np.bincount(shift - shift.min()).argmax() + shift.min())
+        span = np.arange(starts[0], starts[-1] + size)
+        differ = np.cumsum(np.append(0, item[span] != read(span + main)))
+        cost, end = differ[starts - starts[0] + size] - differ[starts - starts[0]], starts + main + size
+        edited = np.flatnonzero(cost)
+        for some in np.split(edited, range(ALIGNED, len(edited), ALIGNED)):
+            at = starts[some][:, None]
+            cost[some], end[some] = best_end(item[at + np.arange(size)], read(at + low + np.arange(length)))
+            end[some] += starts[some] + low
+        good = np.flatnonzero(cost <= edits)
+        # Passages that begin side by side are one leak, from the start of the first to the end of the last.
+        for run in np.split(good, np.flatnonzero(np.diff(starts[good]) > 1) + 1) if len(good) else []:
+            first, last = starts[run[0]], run[-1]
+            _, back = best_end(item[first : first + size][::-1], read(np.arange(first + low, end[run[0]]))[::-1])
+            yield int(end[run[0]] - back), int(end[last]), int(cost[run].max())
 
     def leaks(self, text: np.ndarray) -> list[tuple[int, int, int, int]]:
         """Item, start, end and edits of the benchmark passages in a text; neighbouring ones are joined."""
@@ -115,23 +146,18 @@ class Benchmark:
         starts = np.flatnonzero(np.diff(key[order], prepend=-1))
         sizes = np.diff(starts, append=len(order))
         found: dict[tuple[int, int, int], int] = {}
-        for start, size in zip(starts.tolist(), sizes.tolist(), strict=True):
-            if size < 1 + PASSAGE - Q - Q * int(PASSAGE * EDIT_SHARE) and len(self.texts[item[order[start] % len(at)]]) >= PASSAGE:
+        before = set()
+        for first, size in zip(starts.tolist(), sizes.tolist(), strict=True):
+            if size < 1 + PASSAGE - Q - Q * int(PASSAGE * EDIT_SHARE) and len(self.texts[item[order[first] % len(at)]]) >= PASSAGE:
+                continue
+            rows = order[first : first + size] % len(at)
+            # Most passages lie in two bands with the same q-grams.
+            if (same := rows.tobytes()) in before:
                 continue
-            rows = order[start : start + size] % len(at)
+            before.add(same)
             number, offsets, places = int(item[rows[0]]), offset[rows], at[rows]
-            for a, b in self.passages(number):
-                inside = (offsets >= a) & (offsets <= b - Q)
-                edits = int((b - a) * EDIT_SHARE)
-                if len(np.unique(offsets[inside])) < max(1, b - a + 1 - Q - Q * edits):
-                    continue
-                shift = places[inside] - offsets[inside]
-                low = max(0, int(shift.min()) + a - edits)
-                region, passage = text[low : int(shift.max()) + b + edits], self.texts[number][a:b]
-                cost, end = best_end(passage, region)
-                if cost <= edits:
-                    _, back = best_end(passage[::-1], region[:end][::-1])
-                    found[number, low + end - back, low + end] = cost
+            for start, end, cost in self.verified(text, number, offsets, places):
+                found[number, start, end] = cost
         joined: list[list[int]] = []
         for (number, start, end), cost in sorted(found.items()):
             if joined and joined[-1][0] == number and start <= joined[-1][2]:
@@ -144,7 +170,8 @@ class Benchmark:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per benchmark passage in a document: ``doc_id``, ``item_id``, ``start``, ``end``, ``edits``.
 
-    Positions are code points of the document. ``benchmark`` has ``item_id`` and ``text``.
+    Positions are code points of the document. As edits are allowed, they can take in a few characters
+    beside an excerpt, up to about twice the allowed edits. ``benchmark`` has ``item_id`` and ``text``.
     """
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.char_length("text"))).first()[0] or 0

@@ -55,6 +55,20 @@ def test_planted_passages(spark):
     assert dc.find_leaks(docs.limit(0), benchmark).count() == dc.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_excerpts_from_every_place():
+    item = prose(60)[:233]
+    known = dc.Benchmark([(1, prose(40)), (2, item)])
+    before, after = prose(30) + " ", " " + prose(30)
+    near = 2 * int(dc.PASSAGE * dc.EDIT_SHARE)
+    for i in range(len(item) - dc.PASSAGE + 1):
+        excerpt = item[i : i + dc.PASSAGE]
+        for text in (excerpt, edited(excerpt, 3)):
+            ((number, start, end, _),) = known.leaks(dc.codes(before + text + after))
+            assert number == 1 and abs(start - len(before)) <= near and abs(end - len(before) - len(text)) <= near
+        assert known.leaks(dc.codes(excerpt))
+    assert not known.leaks(dc.codes(before + item[:60] + after))
+
+
 def test_alignment_is_the_edit_distance():
     for _ in range(20):
         passage, other = prose(4), edited(prose(7), 3)
