@@ -21,7 +21,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.llm.tables import documents, id_and_text
@@ -33,8 +33,10 @@ SCRIPTS = [
     (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"), (0x3040, "kana"), (0x3100, "han"),
     (0xA000, "other"), (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other"),
 ]
-# Labelled documents that the scores are learned from, at most; picked evenly by a hash of the id.
+# Labelled documents that the scores are learned from, shared evenly by the languages; each language
+# has at least the second number, if there are as many. They are picked by a hash of the id.
 LEARN_FROM = 3000
+LEAST_EACH = 100
 SWITCH = 12.0
 UNKNOWN = "und"
 LONGEST_GRAM = 4
@@ -96,9 +98,12 @@ def learn(rows: list[tuple[str, str]]) -> Model:
                 used[name].append(i)
     counts[0] = 0
     seen = counts.sum(axis=1) > 1
-    logs = np.log(counts[seen] + 0.5) - np.log(counts.sum(axis=0) + 0.5 * seen.sum())
     weights = np.zeros(counts.shape, np.float32)
     if languages:
+        # Smoothed in proportion to its text, a language with little of it does not attract unknown words.
+        total = counts.sum(axis=0)
+        extra = 0.5 * total / total.max()
+        logs = np.log(counts[seen] + extra) - np.log(total + extra * seen.sum())
         # Sequences of one word overlap, so each counts for less than an independent sign would.
         weights[seen] = (logs - logs.mean(axis=1, keepdims=True)) / LONGEST_GRAM
     return Model(languages, weights, {k: tuple(v) for k, v in used.items()})
@@ -143,8 +148,8 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, switch: float) -> np.ndarra
     starts = (np.cumsum(lengths) - lengths)[order]
     running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
     state = np.zeros((len(lengths), scores.shape[1]), np.float32)
-    came = np.empty(scores.shape, np.int8)
-    keep = np.arange(scores.shape[1], dtype=np.int8)
+    came = np.empty(scores.shape, np.int16)
+    keep = np.arange(scores.shape[1], dtype=np.int16)
     for t, n in enumerate(running):
         now, at = state[:n], starts[:n] + t
         best = now.argmax(axis=1)
@@ -152,7 +157,7 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, switch: float) -> np.ndarra
         came[at] = np.where(now >= moved, keep, best[:, None])
         now[:] = np.maximum(now, moved) + scores[at]
         now -= now.max(axis=1, keepdims=True)
-    out, label = np.empty(len(scores), np.int8), state.argmax(axis=1)
+    out, label = np.empty(len(scores), np.int16), state.argmax(axis=1)
     for t in range(len(running) - 1, -1, -1):
         n = running[t]
         at = starts[:n] + t
@@ -206,11 +211,14 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn_from(docs: DataFrame, limit: int = LEARN_FROM) -> Model:
-    """Learn from at most ``limit`` labelled documents, those whose ids hash lowest."""
+    """Learn from about ``limit`` labelled documents, of each language those whose ids hash lowest."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    hashed = labelled.select(F.xxhash64("doc_id").alias("hash"), "lang", "text")
-    last = hashed.select("hash").orderBy("hash").limit(limit).agg(F.max("hash")).first()[0]
-    return learn([tuple(r) for r in hashed.where(F.col("hash") <= last).select("lang", "text").collect()] if last is not None else [])
+    each = max(LEAST_EACH, limit // max(1, labelled.select("lang").distinct().count()))
+    hashed = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    # Spark keeps only the first rows of each language before it brings them together.
+    lowest = hashed.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("rank") <= each)
+    picked = lowest.select("doc_id", "lang").distinct()
+    return learn([tuple(r) for r in labelled.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"]).select("lang", "text").collect()])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,15 @@ def test_spans_of_mixed_text(spark):
     assert ls.identify(docs.limit(0), MODEL).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "en", ENGLISH) for i in range(6000)] + [(6000 + i, "de", GERMAN) for i in range(2)] + [(7000, "ru", RUSSIAN)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = ls.learn_from(docs, 300)
+    assert model.languages == ("de", "en", "ru")
+    asked = docs.where("doc_id IN (5, 6001, 7000)")
+    assert {r.doc_id: r.lang_pred for r in ls.identify(asked, model).collect()} == {5: "en", 6001: "de", 7000: "ru"}
+
+
 def test_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     found = ls.document_languages(spark, folder).where("held_out AND lang_pred <> 'und'")
