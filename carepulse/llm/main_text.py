@@ -2,7 +2,8 @@
 
 Markup is stripped to lines: one for each block element, each with the length of its text. Lines of
 navigation, adverts, forms, comments and other page furniture, and lines that consist mostly of
-links, count as empty. The lengths are summed over a sliding window of lines. The article begins
+links, count as empty. Furniture between the text lines of one article or other block is left out, and
+lines of links there belong to the text, so neither ends an article in its middle. The lengths are summed over a sliding window of lines. The article begins
 where the sums surge from nothing towards their highest point and ends where they dive back to
 nothing; all text between these two points is kept.
 
@@ -31,6 +32,10 @@ INLINE = "a abbr acronym b bdi bdo big br cite code data del dfn em font i img i
 FURNITURE = "nav header footer aside form menu dialog"
 FURNITURE_NAME = r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget"
 
+# Elements that hold the lines of a text; what stands between such lines belongs to it.
+BLOCKS = "article section div td"
+
+_BLOCKS = frozenset(BLOCKS.split())
 _HIDDEN, _INLINE, _FURNITURE = (frozenset(x.split()) for x in (HIDDEN, INLINE, FURNITURE))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NAME = re.compile(rf"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"(?:[^"]*[\s_-])?(?:{FURNITURE_NAME})(?:[\s_-][^"]*)?"|'(?:[^']*[\s_-])?(?:{FURNITURE_NAME})(?:[\s_-][^']*)?'|(?:{FURNITURE_NAME})(?=\s|$))""", re.IGNORECASE)
@@ -42,7 +47,8 @@ _END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>" + ("|(?=<body[\\s>])" if n
 
 def text_lines(html: str) -> list[tuple[str, int]]:
     """The lines of a page with their weight: the length of text outside links, 0 for furniture."""
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, bool, tuple[int, int]]] = []  # with whether it is furniture, and its article and block
+    blocks: list[tuple[str, int]] = []  # open blocks, each with its place in the page
     parts: list[str] = []
     linked = depth = at = 0
     inside = ""  # the element of furniture that the text stands in
@@ -52,7 +58,8 @@ def text_lines(html: str) -> list[tuple[str, int]]:
         nonlocal parts, linked
         if line := " ".join("".join(parts).split()):
             weight = len(line) - linked
-            lines.append((line, 0 if inside or 2 * weight < len(line) else weight))
+            own = next((place for block, place in blocks if block == "article"), 0), blocks[-1][1] if blocks else 0
+            lines.append((line, 0 if inside or 2 * weight < len(line) else weight, bool(inside), own))
         parts, linked = [], 0
 
     def add(raw: str):
@@ -86,6 +93,7 @@ def text_lines(html: str) -> list[tuple[str, int]]:
         if name in _VOID:
             continue
         in_link = 0
+        left = bool(inside)  # a closing tag of furniture closes no block
         if inside:
             if name == inside:
                 depth += -1 if closing else 1
@@ -99,9 +107,30 @@ def text_lines(html: str) -> list[tuple[str, int]]:
                 inside, depth = name, 1
         elif name == "article":
             articles = max(0, articles - 1)
+        if name in _BLOCKS and not inside:
+            if not closing:
+                blocks.append((name, at))
+            elif not left and (opened := [i for i, (block, _) in enumerate(blocks) if block == name]):
+                del blocks[opened[-1] :]
     add(html[at:])
     end_line()
-    return lines
+    return joined(lines)
+
+
+def joined(lines: list[tuple[str, int, bool, tuple[int, int]]]) -> list[tuple[str, int]]:
+    """Lines and weights, without furniture in the middle of a text; links in a text weigh a little."""
+    first, last = {}, {}
+    for i, (_, weight, _, own) in enumerate(lines):
+        if weight:
+            for place in own:
+                first.setdefault(place, i)
+                last[place] = i
+    out = []
+    for i, (line, weight, furniture, own) in enumerate(lines):
+        within = any(place and first.get(place, i) < i < last.get(place, i) for place in own)
+        if not (furniture and within):
+            out.append((line, weight or int(not furniture and (within or own[0] in first and own[0] > 0))))
+    return out
 
 
 def article(html: str | None, window: int = WINDOW) -> str:

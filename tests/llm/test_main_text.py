@@ -16,6 +16,9 @@ CASES = [
     (f"<div class=menu><a>One</a></div><div><a>One</a> <a>Two</a></div><div><p>{P}</p><p>5 &lt; 6 &#233;</p></div><form>{P}<input></form>", f"{P}\n5 < 6 é"),
     ("<nav>only a menu", ""),
     (f"<article><header><h1>Title</h1></header><p class=adventure>{P}", f"Title\n{P}"),
+    (f"<article><h2><a href=x>Linked title</a></h2><p>{P}</p><aside><p>{P} A</p><p>B</p><p>C</p><p>D</p></aside><h2><a href=x>Linked heading</a></h2><p>{P} 2</p></article>",
+     f"Linked title\n{P}\nLinked heading\n{P} 2"),
+    (f"<div><p>{P}</p><div class=related><ul><li><a>A</a><li><a>B</a><li><a>C</a><li><a>D</a></ul></div><p>{P} 2</p></div><div class=comments><p>{P}</p></div>", f"{P}\n{P} 2"),
     ("<p title='a > b'>" + "word " * 30000 + "</p>", ("word " * 30000).strip()),
 ]
 
