@@ -6,6 +6,7 @@ varied by leaving words out and adding others, and from a bounded sample of the
 text. For the unknown class, words that only one family uses are replaced by words of the corpus.
 Probabilities are calibrated on variants kept apart. A predicted family is confirmed by comparing
 the paragraph with the family's statements; if too little agrees, the licence counts as unknown.
+Long paragraphs are read in overlapping windows, so a statement counts the same wherever it stands.
 
 Odd input: NULL and empty texts have no licences; repeated and NULL ids are scanned row by row; an
 empty table gives an empty result.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,10 @@ VARIANTS = 40
 # Share of a statement's word pairs that a paragraph must have to confirm the family.
 CONFIRM = 0.5
 
+# Longer paragraphs are read in windows of so many words. Each begins so many words after the one
+# before that every statement lies wholly in one of them.
+WINDOW = 32
+
 _WORD = re.compile(r"[a-z0-9]+")
 
 
@@ -65,6 +70,23 @@ def words_of(paragraph: str) -> list[str]:
 _PAIRS = {pair for s in chain(*STATEMENTS.values()) for pair in pairwise(words_of(s))}
 
 
+_STEP = WINDOW - max(len(words_of(s)) for s in chain(*STATEMENTS.values()))
+
+
+def windows(line: str) -> list[tuple[list[str], int, int, int]]:
+    """The words of each window of a line, the number of words before it, and its start and end in the line."""
+    words = words_of(line)
+    if len(words) <= WINDOW:
+        return [(words, 0, 0, len(line))]
+    low = line.lower()
+    if len(low) != len(line):
+        low = "".join(c.lower()[0] for c in line)
+    at = [m.span() for m in _WORD.finditer(low)]
+    words = [low[a:b] for a, b in at]
+    last = max(0, len(words) - WINDOW)
+    return [(words[i : i + WINDOW], i, at[i][0], at[min(i + WINDOW, len(at)) - 1][1]) for i in [*range(0, last, _STEP), last]]
+
+
 def agreement(words: list[str], statement: list[str]) -> float:
     """The share of the statement's word pairs that stand in the paragraph."""
     pairs = set(pairwise(statement))
@@ -80,6 +102,13 @@ def wording(words: list[str]) -> int:
     return len(_PAIRS & set(pairwise(words)))
 
 
+def evidence(words: list[str], family: str) -> tuple[int, int]:
+    """The first and last word that agree with the family's closest statement, or with any if it is unknown."""
+    pairs = _PAIRS if family == UNKNOWN else set(pairwise(max(map(words_of, STATEMENTS[family]), key=lambda s: agreement(words, s))))
+    at = [i for i, pair in enumerate(pairwise(words)) if pair in pairs]
+    return at[0], at[-1] + 1
+
+
 @dataclass(frozen=True)
 class Model:
     """Classes, a number for each known word, and the weights of words and of pairs of them."""
@@ -171,20 +200,37 @@ def find_licences(docs: DataFrame, model: Model) -> DataFrame:
     """Per row: ``doc_id`` and ``licences``, an array of (start, end, family, probability); positions are code points."""
     kind = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("family", pa.string()), ("probability", pa.float64())])
 
+    def judged(parts):
+        """The family and probability of each window, or None."""
+        chances = model.probabilities([words for words, *_ in parts])
+        for (words, *_), row, chance in zip(parts, chances.argmax(axis=1).tolist(), chances.max(axis=1).tolist(), strict=True):
+            family = model.classes[row]
+            if not words or family == PLAIN:
+                yield None
+                continue
+            family = family if family != UNKNOWN and confirmed(words, family) else UNKNOWN
+            yield (family, chance) if family != UNKNOWN or wording(words) >= 2 else None
+
+    def notices(parts, verdicts):
+        """The best window of each statement in a line: known families first, then the most probable."""
+        hits = [(v[0] == UNKNOWN, -v[1], v[0], part) for part, v in zip(parts, verdicts, strict=True) if v]
+        taken = []
+        for _, chance, family, (words, before, start, end) in sorted(hits) if len(hits) > 1 else hits:
+            first, last = (before + i for i in evidence(words, family)) if len(parts) > 1 else (0, 0)
+            if all(last < a or b < first for a, b, *_ in taken):
+                taken.append((first, last, start, end, family, -chance))
+        return sorted(x[2:] for x in taken)
+
     def scan(texts):
-        lines = [(i, line) for i, text in enumerate(texts) for line in text.split("\n")]
-        words = [words_of(line) for _, line in lines]
-        chances = model.probabilities(words)
-        best = chances.argmax(axis=1)
+        lines = [(i, line, windows(line)) for i, text in enumerate(texts) for line in text.split("\n")]
+        parts = [part for *_, own in lines for part in own]
+        verdicts = chain.from_iterable(judged(parts[i : i + 20_000]) for i in range(0, len(parts), 20_000))
         found = [[] for _ in texts]
         at, doc = 0, 0
-        for (i, line), own, row, chance in zip(lines, words, best.tolist(), chances.max(axis=1).tolist(), strict=True):
+        for i, line, own in lines:
             at, doc = (at, i) if i == doc else (0, i)
-            family = model.classes[row]
-            if own and family != PLAIN:
-                family = family if family != UNKNOWN and confirmed(own, family) else UNKNOWN
-                if family != UNKNOWN or wording(own) >= 2:
-                    found[i].append({"start": at, "end": at + len(line), "family": family, "probability": chance})
+            for start, end, family, chance in notices(own, [*islice(verdicts, len(own))]):
+                found[i].append({"start": at + start, "end": at + end, "family": family, "probability": chance})
             at += len(line) + 1
         return found
 

@@ -41,6 +41,23 @@ def test_lines(spark):
     assert ls.find_licences(docs.limit(0), MODEL).count() == 0
 
 
+def test_statements_in_long_paragraphs(spark):
+    plain = [" ".join(RNG.choice(["stone", "river", "house", "garden", "people", "went"]) for _ in range(1500)) for _ in range(2)]
+    notices = {"Licensed under the Apache License, Version 2.0.": "apache", "This library is licensed under the GNU Lesser General Public License, version 2.1.": "lgpl"}
+    rows, want = [], {}
+    for notice, family in notices.items():
+        for before, after in (("", plain[0]), (plain[0], plain[1]), (plain[0], "")):
+            want[len(rows)] = (len(before), len(before) + len(notice), family)
+            rows.append((len(rows), f"{before} {notice} {after}"))
+    both = f"{plain[0]} {' '.join(notices)} {plain[1]}"
+    docs = spark.createDataFrame([*rows, (90, both), (91, plain[0])], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in ls.find_licences(docs, MODEL).collect()}
+    for i, (start, end, family) in want.items():
+        assert [x.family for x in found[i]] == [family]
+        assert found[i][0].start <= start + 1 and end <= found[i][0].end + 1
+    assert {x.family for x in found[90]} == {"apache", "lgpl"} and not found[91]
+
+
 def test_learning_without_documents(spark):
     model = ls.learn_from(spark.createDataFrame([], "doc_id long, text string"))
     assert model.classes[model.probabilities([ls.words_of("Released under the MIT License")]).argmax()] == "mit"
