@@ -9,9 +9,10 @@ pair, and pairs that can't reach what their sizes demand are discarded; the othe
 their full sets. No similar pair is lost.
 
 Only the groups of linked documents are asked for, not all links. So documents with equal sets are one
-row. In a first product, columns are in the order of their hashes; a column with few rows multiplies
-them all, one with many only with its central row, which joins most near copies. Rows in such columns
-that are still apart go through a second product, with columns from rare to common. It leaves out pairs
+row. In a first product, columns are in the order of their hashes, but for the most common, which come
+last. A column with few rows multiplies them all, one with many only with its central row, which joins
+most near copies. Rows in such columns that are still apart go through a second product, with all
+columns from rare to common. It leaves out pairs
 that are linked already and multiplies long columns in blocks of rows. The shorter document of a pair
 shares a column still nearer its start, so texts that have no more than a template in common meet in
 no block.
@@ -39,17 +40,52 @@ PERCENT = 80
 SHORT_COLUMN = 12
 # Rows of one block of the second product.
 BLOCK_ROWS = 2048
+# Entries in which a task looks for n-grams of several documents, and the most such n-grams that come last.
+WINDOW_ENTRIES = 2_000_000
+COMMON_NGRAMS = 1 << 18
 
 
-def incidence(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of n-grams that stand in at least three of some thousand different documents.
+
+    They only settle an order, so it does no harm that rarer ones are not among them.
+    """
+
+    def repeated(sets: dict[bytes, np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate([*sets.values(), np.empty(0, np.int64)]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found[n > 2]), pa.array(n[n > 2])], names=["ngram", "n"])
+
+    def run(batches):
+        hashes, sets, entries = WordHashes(), {}, 0
+        for batch in batches:
+            for text in batch.column("text"):
+                own = shingles(text.as_py(), words, hashes).view(np.int64)
+                sets[xxhash.xxh3_128_digest(own.tobytes())] = own
+                entries += len(own)
+                if entries > WINDOW_ENTRIES:
+                    yield repeated(sets)
+                    sets, entries = {}, 0
+        yield repeated(sets)
+
+    counted = id_and_text(docs).select("text").mapInArrow(run, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    return np.sort(counted.orderBy(F.desc("n"), "ngram").limit(COMMON_NGRAMS).select("ngram").toArrow().column(0).to_numpy())
+
+
+def incidence(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
     """Per row: ``doc_id``, its ``size`` in n-grams, the digest ``same`` of its set, and the ``columns`` at its start."""
 
+    def start(own: np.ndarray) -> np.ndarray:
+        last = np.zeros(len(own), bool)
+        if len(common):
+            last = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own
+        return np.concatenate([own[~last], own[last]])[: len(own) - -(-percent * len(own) // 100) + 1]
+
     def run(batches):
         hashes = WordHashes()
         for batch in batches:
             sets = [np.sort(shingles(text.as_py(), words, hashes).view(np.int64)) for text in batch.column("text")]
             same = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            starts = [s[: len(s) - -(-percent * len(s) // 100) + 1] for s in sets]
+            starts = [start(s) for s in sets]
             columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()), pa.array(starts, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "size", "same", "columns"])
 
@@ -147,7 +183,7 @@ def merged(apart: DataFrame, docs: DataFrame, words: int, percent: int) -> DataF
 
 def join_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-    rows = stored(incidence(docs, words, percent), "rows")
+    rows = stored(incidence(docs, words, percent, common_ngrams(docs, words)), "rows")
     sets = rows.where("same IS NOT NULL AND doc_id IS NOT NULL").groupBy("same")
     sets = stored(sets.agg(F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("columns").alias("columns")), "distinct_rows")
     entries = sets.select("node", "size", F.explode("columns").alias("column"))
