@@ -40,35 +40,27 @@ PERCENT = 80
 SHORT_COLUMN = 12
 # Rows of one block of the second product.
 BLOCK_ROWS = 2048
-# Entries in which a task looks for n-grams of several documents, and the most such n-grams that come last.
-WINDOW_ENTRIES = 2_000_000
-COMMON_NGRAMS = 1 << 18
+# The most n-grams that come last for being common, and the hash below which they are looked for: three tenths of all.
+COMMON_NGRAMS = 1 << 19
+LOW_HASH = -(1 << 63) + 3 * (1 << 64) // 10
 
 
 def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
-    """Sorted hashes of n-grams that stand in at least three of some thousand different documents.
+    """Sorted hashes of the n-grams that stand in many documents, of those with a low hash; the most common if there are too many.
 
-    They only settle an order, so it does no harm that rarer ones are not among them.
+    Only low hashes can be at the start of a row. The n-grams settle an order, so none has to be among them.
     """
 
-    def repeated(sets: dict[bytes, np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate([*sets.values(), np.empty(0, np.int64)]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found[n > 2]), pa.array(n[n > 2])], names=["ngram", "n"])
-
     def run(batches):
-        hashes, sets, entries = WordHashes(), {}, 0
+        hashes = WordHashes()
         for batch in batches:
-            for text in batch.column("text"):
-                own = shingles(text.as_py(), words, hashes).view(np.int64)
-                sets[xxhash.xxh3_128_digest(own.tobytes())] = own
-                entries += len(own)
-                if entries > WINDOW_ENTRIES:
-                    yield repeated(sets)
-                    sets, entries = {}, 0
-        yield repeated(sets)
-
-    counted = id_and_text(docs).select("text").mapInArrow(run, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-    return np.sort(counted.orderBy(F.desc("n"), "ngram").limit(COMMON_NGRAMS).select("ngram").toArrow().column(0).to_numpy())
+            sets = [shingles(text.as_py(), words, hashes).view(np.int64) for text in batch.column("text")]
+            every = np.concatenate([*sets, np.empty(0, np.int64)])
+            yield pa.RecordBatch.from_arrays([pa.array(every[every < LOW_HASH])], names=["ngram"])
+
+    counted = id_and_text(docs).select("text").mapInArrow(run, "ngram long").groupBy("ngram").agg(F.count("*").alias("n"))
+    most = counted.where(F.col("n") > SHORT_COLUMN).orderBy(F.desc("n"), "ngram").limit(COMMON_NGRAMS)
+    return np.sort(most.select("ngram").toArrow().column(0).to_numpy())
 
 
 def incidence(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
