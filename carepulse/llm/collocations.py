@@ -38,7 +38,7 @@ MIN_COUNT = 100
 TOP = 2000
 # Part of the frequent words' occurrences that is tried as first words up to the end of each wave.
 WAVES = (0.25, 1.0)
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 18
 FILTER_BITS = 22
 
 # A-Z become small letters, and the marks that end a piece of text a full stop.
@@ -142,7 +142,8 @@ def count_phrases(blocks: DataFrame, lengths: range, frequent: np.ndarray, asked
     """``lang``, ``phrase``, ``count`` and whether it is ``inside`` a longer phrase wherever it stands.
 
     All its words pass the filter ``frequent``. Without ``first``, the phrase itself passes ``asked``; with
-    it, its first word passes ``first`` and all words but the last, as a phrase, pass ``asked``.
+    it, its first word passes ``first`` and all words but the last, as a phrase, pass ``asked``, and
+    ``inside`` is not looked for.
     """
 
     def run(batches):
@@ -176,7 +177,7 @@ def count_phrases(blocks: DataFrame, lengths: range, frequent: np.ndarray, asked
                 starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
                 text = pc.binary_join_element_wise(*(words.take(pa.array(ids[chosen[starts] + k])) for k in range(length)), " ")
                 columns = [pa.array([lang] * len(starts), pa.string()), text, pa.array(np.diff(np.append(starts, len(key))))]
-                columns += [_only(ids[chosen - 1], starts, words), _only(ids[chosen + length], starts, words)]
+                columns += [_only(ids[chosen + k], starts, words) for k in (-1, length)] if first is None else [pa.nulls(len(starts), pa.string())] * 2
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "count", "before", "after"])
 
     found = blocks.mapInArrow(run, "lang string, phrase string, count long, before string, after string").groupBy("lang", "phrase")
