@@ -56,14 +56,14 @@ def _hash(text: str) -> int:
 
 
 def encode(docs: DataFrame) -> DataFrame:
-    """Blocks of a language's text: its distinct ``words``, and ``ids`` that count from 1 in them; 0 ends a piece."""
+    """Blocks of a language's text: its distinct ``words``, a line each, and ``ids``, their numbers in the order of the text.
+
+    The first word is a full stop, which ends a piece. Numbers take two bytes where that is enough.
+    """
 
     def block(lang: str, numbers: dict[bytes, int], ids: list[np.ndarray]) -> pa.RecordBatch:
-        words = pa.array(list(numbers)[1:], pa.binary()).cast(pa.string())
-        offsets = lambda values: pa.array([0, len(values)], pa.int32())
-        joined = pa.array(np.concatenate(ids))
-        columns = [pa.array([lang]), pa.ListArray.from_arrays(offsets(words), words), pa.ListArray.from_arrays(offsets(joined), joined)]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "ids"])
+        columns = [b"\n".join(numbers), np.concatenate(ids).astype(_number_type(len(numbers))).tobytes()]
+        return pa.RecordBatch.from_arrays([pa.array([lang]), *(pa.array([c], pa.binary()) for c in columns)], names=["lang", "words", "ids"])
 
     def run(batches):
         numbers, ids, held = {}, defaultdict(list), defaultdict(int)
@@ -82,14 +82,19 @@ def encode(docs: DataFrame) -> DataFrame:
     texts = long_rows(docs).select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
     )
-    return stored(texts.mapInArrow(run, "lang string, words array<string>, ids array<int>"), "encoded_texts")
+    return stored(texts.mapInArrow(run, "lang string, words binary, ids binary"), "encoded_texts")
+
+
+def _number_type(words: int) -> type:
+    return np.uint16 if words <= 1 << 16 else np.int32
 
 
 def _blocks(batches) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
-    """Language, word list and word numbers of each block; the list begins with the mark between pieces."""
+    """Language, word list and word numbers of each block."""
     for batch in batches:
-        for lang, words, ids in zip(batch.column("lang").to_pylist(), batch.column("words"), batch.column("ids"), strict=True):
-            yield lang, pa.concat_arrays([pa.array(["."]), words.values]), ids.values.to_numpy()
+        for lang, words, ids in zip(batch.column("lang"), batch.column("words"), batch.column("ids"), strict=True):
+            words = pa.array(words.as_py().split(b"\n"), pa.binary()).cast(pa.string())
+            yield lang.as_py(), words, np.frombuffer(ids.as_buffer(), _number_type(len(words)))
 
 
 def word_counts(blocks: DataFrame) -> DataFrame:
@@ -149,18 +154,18 @@ def count_phrases(blocks: DataFrame, lengths: range, frequent: np.ndarray, asked
     def run(batches):
         for lang, words, ids in _blocks(batches):
             hashes = np.fromiter(map(_hash, words.to_pylist()), np.uint64, len(words))
-            seed = np.uint64(_hash(lang))
+            seed = np.full(1, _hash(lang), np.uint64)
             single = _extend(seed, hashes)
             known = _passes(frequent, single)
             known[0] = False
             begins = known & _passes(first, single) if first is not None else known
-            ids = np.concatenate([[0], ids, np.zeros(LONGEST, ids.dtype)]).astype(np.int64)
+            ids = np.concatenate([[0], ids, [0] * LONGEST]).astype(np.int64)
             at, phrase = np.flatnonzero(begins[ids]), None
             for length in range(1, lengths.stop):
                 at = at if length == 1 else at[known[ids[at + length - 1]]]
                 if length not in lengths:
                     continue
-                phrase = np.full(len(at), seed)
+                phrase = seed
                 for k in range(length if first is None else length - 1):
                     phrase = _extend(phrase, hashes[ids[at + k]])
                 chosen = at[_passes(asked, phrase)]
