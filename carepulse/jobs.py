@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.operators import analysis, dashboard, follow_up, ingest, integrity, profiling, quality, reports, silver
 from carepulse.operators.gold import build_gold_monthly as _gold_from
-from carepulse.plans import extracts, ingest_runs, pipeline
+from carepulse.plans import extracts, ingest_runs, pipeline, supporting_tables
 from carepulse.session import cut_lineage, lasting_dir, local_path, stored_side, work_dir
 from carepulse.sources import archives, landed
 from carepulse.sources.tables import provider_raw, read_table, staffing_raw
@@ -80,6 +80,11 @@ def register_tables(spark: SparkSession, folder: str, root: str | None = None, d
     return pipeline.register_tables(spark, layout, database or own)
 
 
+def supporting_files_to_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store all supporting CSV files, loose or in archives, as one table for each distinct set of columns."""
+    return supporting_tables.store_supporting_tables(read_table(spark, folder, "landed_files"), root or lasting_dir(spark, "supporting_tables", folder))
+
+
 def staffing_rejects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Quarantine current-batch records whose work date cannot be read, next to the daily table."""
     rejects = silver.staffing_rejects(staffing_raw(spark, folder))

@@ -167,6 +167,47 @@ def expand_archives(landed: DataFrame, target_root: str) -> DataFrame:
     return result
 
 
+def _csv_reader():
+    """Factory of the mapInPandas body; a closure is shipped to executors by value."""
+
+    def read(batches):
+        """One row per CSV member that expansion would write; a name's later copies get a number."""
+        import io
+        import re
+        import zipfile
+        import zlib
+
+        import pandas as pd
+
+        # Absolute names, and those with a hidden, tool or parent folder.
+        left_out = re.compile(r"/|[A-Za-z]:|(.*/)?[._]", re.DOTALL)
+        for pdf in batches:
+            for archive, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
+                except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+                    continue
+                seen = {}
+                for info in zf.infolist():
+                    name = info.filename
+                    if info.is_dir() or not name.lower().endswith(".csv") or left_out.match(name):
+                        continue
+                    seen[name] = seen.get(name, 0) + 1
+                    try:
+                        data = zf.read(info)
+                    except (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError):
+                        continue
+                    copy = f"#{seen[name]}" if seen[name] > 1 else ""
+                    yield pd.DataFrame({"path": [f"{archive}/{name}{copy}"], "content": [data]})
+
+    return read
+
+
+def csv_members(landed: DataFrame) -> DataFrame:
+    """``path`` and ``content`` of the intact CSV files inside landed archives, outside hidden and tool folders."""
+    return zip_files(landed).select("path", "content").mapInPandas(_csv_reader(), "path string, content binary")
+
+
 def pick_provider_file(members: DataFrame) -> DataFrame:
     """Per readable archive, the member that is the facility directory file, chosen by name.
 

@@ -12,6 +12,7 @@ import zipfile
 import pyarrow.parquet as pq
 import pytest
 
+from carepulse.operators.profiling import MISSING_WORDS
 from carepulse.operators import integrity
 from carepulse.plans import extracts
 from carepulse.sources import archives, landed
@@ -179,7 +180,7 @@ def test_supporting_profile_matches_python(spark, odd):
         g = got[path]
         assert g["row_count"] == len(body) and g["column_count"] == len(header)
         assert g["duplicate_rows"] == len(body) - len({tuple(r) for r in body})
-        empties = [(sum(1 for r in body if i >= len(r) or r[i] == ""), i) for i in range(len(header))]
+        empties = [(sum(1 for r in body if i >= len(r) or r[i].strip() in MISSING_WORDS), i) for i in range(len(header))]
         top = [header[i] for n, i in sorted(empties, key=lambda x: (-x[0], x[1])) if n > 0][:10]
         assert g["top_missing_columns"] == top
 
