@@ -1,11 +1,9 @@
-"""Incremental refresh of the stored gold table after a staffing batch lands.
-
-Plain Parquet files cannot be updated in place, so the stored gold table is a sequence of
-versions under ``<store>/version=<n>``: each merge appends only the rows it changes (upserts)
-and a tombstone for every facility-month left without rows. The current table is, per
-(provider_id, year_month), the row of the newest version unless that row is a tombstone --
-one partial aggregate over the versions. Untouched facility-months are never rewritten, and a
-rerun of the same batch finds nothing to change and writes nothing.
+"""Refreshing stored tables after a staffing batch lands.
+
+The daily and gold tables are plain Parquet, partitioned by month. A refresh compares the new rows with
+the stored ones and replaces the months in which they differ; all others keep their files. Readers see
+exactly the current rows, and a filter on ``year_month`` reads its months only. A second run with the
+same batch finds no difference and writes nothing.
 """
 
 from __future__ import annotations
@@ -17,91 +15,56 @@ from carepulse.functions import file_name_of, parse_work_date, strip_ws
 from carepulse.operators.batches import current_batch
 from carepulse.operators.gold import build_gold_monthly
 from carepulse.operators.silver import (
+    build_silver_daily_staffing,
+    build_silver_date,
     current_landing_fallbacks,
     daily_rows,
     landing_profile,
     latest_landings,
 )
-from carepulse.schemas import DAILY_COLUMNS, GOLD_COLUMNS
-from carepulse.session import stored_side
+from carepulse.plans.pipeline import GOLD_TABLE
+from carepulse.schemas import DAILY_COLUMNS, TABLE_DDL
+from carepulse.session import path_exists, stored_side
 
 KEY = ["provider_id", "year_month"]
+MONTH = "year_month"
+# Measures whose change makes a published facility-month a restated one.
+PUBLISHED = {"days_reported": "days_reported", "total_nurse_hours": "total_nurse_hours", "avg_total_nurse_hours_per_resident_day": "hprd"}
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def versions(spark: SparkSession, store: str) -> list[int]:
-    """Complete versions in a store, ascending."""
-    p, fs = _fs(spark, store)
-    if not fs.exists(p):
-        return []
-    out = []
-    for s in fs.listStatus(p):
-        name = s.getPath().getName()
-        if name.startswith("version=") and fs.exists(s.getPath().suffix("/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def write_version(changes: DataFrame, store: str, version: int) -> None:
-    """Append one version of changed rows (with a ``_deleted`` flag) to the store."""
-    changes.select(*GOLD_COLUMNS, "_deleted").write.mode("errorifexists").parquet(f"{store.rstrip('/')}/version={version}")
+def write_months(df: DataFrame, path: str, months: list[str] | None = None) -> None:
+    """Replace the months of ``df`` in the table at ``path``; all others stay.
 
+    Of the ``months`` named, those without a row in ``df`` become empty. ``df`` must not read the table.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+    left = {m for (m,) in df.select(MONTH).distinct().collect()} if months else set()
+    for month in set(months or []) - left:
+        df.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
 
-def _is_base(spark: SparkSession, store: str, version: int) -> bool:
-    p, fs = _fs(spark, f"{store.rstrip('/')}/version={version}/_BASE")
-    return bool(fs.exists(p))
 
+def read_months(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The stored table with the columns of ``like``; empty before the first write."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
-def read_current(spark: SparkSession, store: str) -> DataFrame | None:
-    """The current gold table of a store: newest row per key, tombstones removed.
 
-    Only versions from the newest complete base (a compacted full copy) onward are read.
-    """
-    vs = versions(spark, store)
-    if not vs:
-        return None
-    bases = [v for v in vs if _is_base(spark, store, v)]
-    if bases:
-        vs = [v for v in vs if v >= bases[-1]]
-    paths = [f"{store.rstrip('/')}/version={v}" for v in vs]
-    rows = spark.read.option("basePath", store).parquet(*paths)
-    latest = rows.groupBy(*KEY).agg(F.max_by(F.struct(*GOLD_COLUMNS[2:], "_deleted"), F.col("version")).alias("_r"))
-    return latest.where(~F.col("_r._deleted")).select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in GOLD_COLUMNS[2:]])
-
-
-def compact(spark: SparkSession, store: str) -> int | None:
-    """Write the current table as a new full version marked as a base, so later reads start
-    there instead of merging every version since the first. Older versions stay untouched
-    (readers holding them keep working); they can be expired by the store's owner.
-    Returns the new version number, or None for an empty store.
-    """
-    current = read_current(spark, store)
-    if current is None:
-        return None
-    version = versions(spark, store)[-1] + 1
-    write_version(current.withColumn("_deleted", F.lit(False)), store, version)
-    p, fs = _fs(spark, f"{store.rstrip('/')}/version={version}/_BASE")
-    fs.create(p).close()
-    return version
+def read_gold(spark: SparkSession, path: str) -> DataFrame:
+    """The stored gold table."""
+    return read_months(spark, path, spark.createDataFrame([], TABLE_DDL[GOLD_TABLE]))
 
 
-def _null_safe_equal(a: DataFrame, b: DataFrame, cols: list[str], tolerance: float = 0.0) -> Column:
+def _same_values(a: DataFrame, b: DataFrame, cols: list[str], tolerance: float = 0.0) -> Column:
     """Null-safe equality of the named columns; doubles may differ by a relative ``tolerance``,
     since sums of doubles can differ in their last bits with the order of addition."""
-    cond = None
+    cond = F.lit(True)
     for c in cols:
+        same = a[c].eqNullSafe(b[c])
         if tolerance and a.schema[c].dataType.typeName() == "double":
-            both = a[c].isNotNull() & b[c].isNotNull()
             near = F.abs(a[c] - b[c]) <= F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(a[c]), F.abs(b[c]))
-            e = (a[c].isNull() & b[c].isNull()) | (both & F.coalesce(near | (a[c] == b[c]), F.lit(False)))
-        else:
-            e = a[c].eqNullSafe(b[c])
-        cond = e if cond is None else cond & e
+            same = same | F.coalesce(near, F.lit(False))
+        cond = cond & same
     return cond
 
 
@@ -118,35 +81,26 @@ def affected_keys(raw_upto: DataFrame, touched_files: DataFrame) -> DataFrame:
     ).where(F.col("year_month").isNotNull()).distinct()
 
 
-def upsert_gold(spark: SparkSession, store: str, fresh: DataFrame, keys: DataFrame | None) -> bool:
-    """Write the changes that turn the stored table into ``fresh`` within ``keys`` (None = all).
+def upsert_gold(spark: SparkSession, path: str, fresh: DataFrame, keys: DataFrame | None) -> list[str]:
+    """Make the stored gold table equal ``fresh`` within ``keys`` (facility-months; None = all).
 
-    ``keys`` is the (provider_id, year_month) scope, already prepared with stored_side.
-    Appends one version holding the rows that are new or changed and a tombstone for every
-    in-scope stored facility-month missing from ``fresh``; writes nothing when nothing changed.
-    Returns whether a version was written.
+    Facility-months of ``keys`` that ``fresh`` lacks are removed. Returns the months that had a changed
+    row; only they are written.
     """
-    stored = read_current(spark, store)
-    old = stored if stored is not None else spark.createDataFrame([], fresh.schema)
-    if keys is not None:
-        old = old.join(keys, [old[c].eqNullSafe(keys[c]) for c in KEY], "left_semi")
-    # Upserts: fresh rows that are new or differ from the stored row.
-    same = fresh.join(old, _null_safe_equal(fresh, old, GOLD_COLUMNS, tolerance=1e-12), "left_semi")
-    upserts = fresh.join(same, _null_safe_equal(fresh, same, KEY), "left_anti").withColumn("_deleted", F.lit(False))
-    # Tombstones: stored facility-months in scope that no longer have rows.
-    gone = old.join(fresh, _null_safe_equal(old, fresh, KEY), "left_anti").select(
-        *KEY, *[F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in GOLD_COLUMNS[2:]]
-    ).withColumn("_deleted", F.lit(True))
-    changes = upserts.unionByName(gone)
-    if changes.limit(1).count() == 0:
-        return False
-    vs = versions(spark, store)
-    write_version(changes, store, (vs[-1] + 1) if vs else 0)
-    return True
-
-
-def merge_batch(raw: DataFrame, provider: DataFrame, store: str, new_batch: str) -> DataFrame:
-    """Merge the staffing batch ``new_batch`` into the gold store and return the whole table.
+    fresh = stored_side(fresh)
+    old = read_months(spark, path, fresh)
+    scoped = old if keys is None else old.join(keys, [old[c].eqNullSafe(keys[c]) for c in KEY], "left_semi")
+    changed = fresh.join(scoped, _same_values(fresh, scoped, KEY) & _same_values(fresh, scoped, fresh.columns, 1e-12), "left_anti")
+    gone = scoped.join(fresh, _same_values(scoped, fresh, KEY), "left_anti")
+    months = sorted(m for (m,) in changed.select(MONTH).union(gone.select(MONTH)).distinct().collect())
+    if months:
+        kept = old.limit(0) if keys is None else old.join(keys, [old[c].eqNullSafe(keys[c]) for c in KEY], "left_anti")
+        write_months(stored_side(kept.union(fresh).where(F.col(MONTH).isin(months))), path, months)
+    return months
+
+
+def merge_batch(raw: DataFrame, provider: DataFrame, path: str, new_batch: str) -> DataFrame:
+    """Merge the staffing batch ``new_batch`` into the stored gold table and return the whole table.
 
     The result equals the gold table built from all records with batch_id up to ``new_batch``.
     One landing profile (one row per file and batch) gives the current landings and the
@@ -164,14 +118,59 @@ def merge_batch(raw: DataFrame, provider: DataFrame, store: str, new_batch: str)
     cols = [c for c in raw.columns if c not in ("source_file", "batch_id")]
     daily = daily_rows(current_batch(upto_raw, latest=latest).select(*cols), flags_after).select(*DAILY_COLUMNS)
 
-    if read_current(spark, store) is None or flags_after != flags_before:
+    if not path_exists(spark, path) or flags_after != flags_before:
         keys = None
         fresh = build_gold_monthly(daily, provider)
     else:
         touched = profile.where(F.col("_batch") == new_batch).select(F.col("_file_name").alias("_f")).distinct()
         keys = stored_side(affected_keys(upto_raw, touched))
         fresh = build_gold_monthly(daily.join(keys, [daily[c].eqNullSafe(keys[c]) for c in KEY], "left_semi"), provider)
-    fresh = stored_side(fresh)
-
-    upsert_gold(spark, store, fresh, keys)
-    return read_current(spark, store)
+    upsert_gold(spark, path, fresh, keys)
+    return read_gold(spark, path)
+
+
+def changed_months(fresh: DataFrame, old: DataFrame) -> list[str]:
+    """Months whose rows differ between two tables, repeated rows counted; one digest per month is compared."""
+    def digest(df: DataFrame, name: str) -> DataFrame:
+        rows = F.xxhash64(*df.columns).cast("decimal(38,0)"), F.xxhash64(F.lit(1), *df.columns).cast("decimal(38,0)")
+        return df.groupBy(MONTH).agg(F.struct(F.count("*"), *map(F.sum, rows)).alias(name))
+
+    both = digest(fresh, "new").join(digest(old, "old"), MONTH, "full")
+    return sorted(m for (m,) in both.where(~F.col("new").eqNullSafe(F.col("old"))).select(MONTH).collect())
+
+
+def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Facility-months that were added, removed or restated, with the published measures before and after."""
+    side = lambda df, name: df.select(*[F.col(k).alias(f"{name}_{k}") for k in KEY], *[F.col(c).alias(f"{name}_{out}") for c, out in PUBLISHED.items()], F.lit(True).alias(name))
+    a, b = side(old, "old"), side(new, "new")
+    both = a.join(b, F.col("old_provider_id").eqNullSafe(F.col("new_provider_id")) & (F.col(f"old_{MONTH}") == F.col(f"new_{MONTH}")), "full")
+    differs = F.lit(False)
+    for out in PUBLISHED.values():
+        was, now = F.col(f"old_{out}"), F.col(f"new_{out}")
+        differs = differs | (was.isNull() != now.isNull()) | F.coalesce((F.abs(was - now) > 0.000001) & (was != now), F.lit(False))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(differs, "restated")
+    present = F.col("new").isNotNull()
+    return both.withColumn("change", change).where("change IS NOT NULL").select(
+        *[F.when(present, F.col(f"new_{k}")).otherwise(F.col(f"old_{k}")).alias(k) for k in KEY], "change",
+        *[f"{name}_{out}" for out in PUBLISHED.values() for name in ("old", "new")],
+    )
+
+
+def refresh_tables(raw: DataFrame, provider: DataFrame, root: str, new_batch: str) -> DataFrame:
+    """Bring the stored daily, date and gold tables under ``root`` to the state after ``new_batch``.
+
+    A facility-month depends on the daily rows of its month alone, so gold is rebuilt for the months in
+    which daily rows changed. Returns the facility-months that changed (see ``gold_changes``).
+    """
+    spark = raw.sparkSession
+    daily = stored_side(build_silver_daily_staffing(raw.where(F.col("batch_id") <= new_batch)))
+    months = changed_months(daily, read_months(spark, f"{root}/daily", daily))
+    touched = daily.where(F.col(MONTH).isin(months))
+    gold = stored_side(build_gold_monthly(touched, provider))
+    before = stored_side(read_months(spark, f"{root}/gold", gold).where(F.col(MONTH).isin(months)))
+    if months:
+        # Daily rows come last: a run that stops before them finds the same months changed again.
+        write_months(stored_side(build_silver_date(touched)), f"{root}/dates", months)
+        upsert_gold(spark, f"{root}/gold", gold, stored_side(before.select(*KEY).union(gold.select(*KEY)).distinct()))
+        write_months(touched, f"{root}/daily", months)
+    return gold_changes(before, gold)

@@ -2,9 +2,9 @@
 
 Builds on the daily-table stream: after a micro-batch has rebuilt the daily partitions of the
 files it touched, the facility-months those partitions held before and after the rebuild are
-recomputed from the daily table and upserted into the versioned gold store (see
-``carepulse.plans.incremental``). Only affected facility-months are written. The facility
-directory is a static table read whole.
+recomputed from the daily table and replaced in the stored gold table (see
+``carepulse.plans.incremental``). Only months with a changed facility-month are written. The
+facility directory is a static table read whole.
 
 Replays are safe: the keys a micro-batch affects are saved once per epoch before the daily
 partitions are rewritten, and the gold upsert writes nothing when the stored rows already
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carepulse.operators.gold import build_gold_monthly
 from carepulse.operators.silver import build_silver_provider
-from carepulse.plans.incremental import KEY, read_current, upsert_gold
+from carepulse.plans.incremental import KEY, read_gold, upsert_gold
 from carepulse.session import stored_side, path_exists, work_dir
 from carepulse.sources.tables import provider_raw, read_table_stream
 from carepulse.streaming import daily as daily_stream
@@ -41,7 +41,7 @@ def process_batch(state, store: str, provider: DataFrame, batch: DataFrame, epoc
 
     daily_stream.rebuild_files(spark, state, None if flipped else touched, flags)
     daily = daily_stream.read_daily(spark, state)
-    if flipped or read_current(spark, store) is None:
+    if flipped or not path_exists(spark, store):
         upsert_gold(spark, store, build_gold_monthly(daily, provider), None)
     else:
         keys = stored_side(old_keys.unionByName(_daily_keys(spark, state, touched)).distinct())
@@ -53,7 +53,7 @@ def process_batch(state, store: str, provider: DataFrame, batch: DataFrame, epoc
 def start(stream: DataFrame, root: str, provider: DataFrame, trigger_once: bool = True):
     """Start maintaining the gold table from a stream of raw staffing records.
 
-    Stream state and the versioned gold store live under ``root``.
+    Stream state and the gold table live under ``root``.
     """
     state = daily_stream.DailyStreamState(root)
     store = f"{root.rstrip('/')}/gold"
@@ -65,8 +65,11 @@ def start(stream: DataFrame, root: str, provider: DataFrame, trigger_once: bool
 
 
 def stream_gold_monthly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Run the gold stream over the raw staffing table until it is fully read."""
-    root = work_dir(spark, "stream_gold")
+    """Run the gold stream over the raw staffing table until it is fully read.
+
+    With a ``root`` of an earlier run it goes on where that one stopped.
+    """
+    root = root or work_dir(spark, "stream_gold")
     provider = build_silver_provider(provider_raw(spark, folder)).cache()
     start(read_table_stream(spark, folder, "staffing_daily_raw"), root, provider).awaitTermination()
-    return read_current(spark, f"{root}/gold")
+    return read_gold(spark, f"{root}/gold")

@@ -59,26 +59,45 @@ def test_role_rule_flip_rebuilds_every_file(spark, tmp_path):
     assert got == normalized(build_silver_daily_staffing(first.unionByName(b1)).collect())
 
 
-def test_merge_deletes_vanished_facility_months(spark, tmp_path):
-    raw = spark.createDataFrame(BATCH1 + BATCH2, SCHEMA)
-    provider = _provider(spark)
-    store = str(tmp_path / "gold")
-    before = build_gold_monthly(build_silver_daily_staffing(raw.where(F.col("batch_id") < "2")), provider)
-    incremental.write_version(before.withColumn("_deleted", F.lit(False)), store, 0)
-    got = incremental.merge_batch(raw, provider, store, "2")
-    keys = {(r["provider_id"], r["year_month"]) for r in got.collect()}
-    assert keys == {("B", "2024-05"), ("C", "2024-04")}
+def _files(folder):
+    return {str(p): p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+
+
+def test_merge_removes_vanished_facility_months(spark, tmp_path):
+    # A further facility reports in June only, which the new batch leaves alone.
+    june = [("raw/batch_id=1/v.csv", "1", "C", "20240601", "20", "8", "8", "0")]
+    raw, provider = spark.createDataFrame(BATCH1 + june + BATCH2, SCHEMA), _provider(spark)
+    path = tmp_path / "gold"
+    incremental.write_months(build_gold_monthly(build_silver_daily_staffing(raw.where(F.col("batch_id") < "2")), provider), str(path))
+    untouched = _files(path / "year_month=2024-06")
+    got = incremental.merge_batch(raw, provider, str(path), "2")
+    assert {(r["provider_id"], r["year_month"]) for r in got.collect()} == {("B", "2024-05"), ("C", "2024-04"), ("C", "2024-06")}
     assert normalized(got.collect()) == normalized(build_gold_monthly(build_silver_daily_staffing(raw), provider).collect())
-    changed = {(r["provider_id"], r["_deleted"]) for r in spark.read.parquet(f"{store}/version=1").collect()}
-    assert changed == {("A", True), ("B", False)}  # facility C's month was not rewritten
+    assert _files(path / "year_month=2024-06") == untouched
+    stored = _files(path)
+    incremental.merge_batch(raw, provider, str(path), "2")  # the same batch again
+    assert _files(path) == stored
 
 
-def test_compaction_keeps_the_table(spark, tmp_path):
-    raw = spark.createDataFrame(BATCH1 + BATCH2, SCHEMA)
+def test_refresh_reports_changes_and_empties_months(spark, tmp_path):
     provider = _provider(spark)
-    store = str(tmp_path / "gold")
-    before = build_gold_monthly(build_silver_daily_staffing(raw.where(F.col("batch_id") < "2")), provider)
-    incremental.write_version(before.withColumn("_deleted", F.lit(False)), store, 0)
-    merged = normalized(incremental.merge_batch(raw, provider, store, "2").collect())
-    assert incremental.compact(spark, store) == 2
-    assert normalized(incremental.read_current(spark, store).collect()) == merged
+    # The new landing of s.csv has no April rows for A and none at all for March.
+    march = [("raw/batch_id=1/s.csv", "1", "A", "20240301", "10", "5", "5", "0")]
+    restated = [("raw/batch_id=2/t.csv", "2", "C", "20240401", "20", "9", "9", "0")]
+    raw = spark.createDataFrame(BATCH1 + march + BATCH2 + restated, SCHEMA)
+    first = {tuple(r)[:3] for r in incremental.refresh_tables(raw, provider, str(tmp_path), "1").collect()}
+    assert first == {("A", "2024-03", "added"), ("A", "2024-04", "added"), ("C", "2024-04", "added")}
+    changes = {tuple(r)[:2]: tuple(r)[2:7] for r in incremental.refresh_tables(raw, provider, str(tmp_path), "2").collect()}
+    assert changes == {
+        ("A", "2024-03"): ("removed", 1, None, 5.0, None),
+        ("A", "2024-04"): ("removed", 2, None, 11.0, None),
+        ("B", "2024-05"): ("added", None, 1, None, 7.0),
+        ("C", "2024-04"): ("restated", 1, 1, 8.0, 9.0),
+    }
+    daily = build_silver_daily_staffing(raw)
+    assert normalized(incremental.read_months(spark, f"{tmp_path}/daily", daily).collect()) == normalized(daily.collect())
+    assert normalized(incremental.read_gold(spark, f"{tmp_path}/gold").collect()) == normalized(build_gold_monthly(daily, provider).collect())
+    assert [str(r[0]) for r in spark.read.parquet(f"{tmp_path}/dates").select("date").orderBy("date").collect()] == ["2024-04-01", "2024-05-01"]
+    stored = _files(tmp_path)
+    assert incremental.refresh_tables(raw, provider, str(tmp_path), "2").count() == 0
+    assert _files(tmp_path) == stored

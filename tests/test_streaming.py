@@ -69,7 +69,7 @@ def test_gold_stream_matches_batch(spark, raw, provider, tmp_path):
     _split_into_files(raw, str(src))
     root = str(tmp_path / "state")
     gold_stream.start(_stream_over(spark, raw.schema, str(src)), root, provider).awaitTermination()
-    got = normalized(incremental.read_current(spark, f"{root}/gold").collect())
+    got = normalized(incremental.read_gold(spark, f"{root}/gold").collect())
     want = normalized(build_gold_monthly(build_silver_daily_staffing(raw), provider).collect())
     assert got == want
 
@@ -79,14 +79,7 @@ def test_incremental_merge_matches_rebuild(spark, raw, provider, tmp_path):
     new = batches[-1]
     store = str(tmp_path / "gold")
     before = build_gold_monthly(build_silver_daily_staffing(raw.where(F.col("batch_id") < new)), provider)
-    incremental.write_version(before.withColumn("_deleted", F.lit(False)), store, 0)
+    incremental.write_months(before, store)
     got = incremental.merge_batch(raw, provider, store, new)
     want = build_gold_monthly(build_silver_daily_staffing(raw.where(F.col("batch_id") <= new)), provider)
     assert normalized(got.collect()) == normalized(want.collect())
-    # The merge wrote one version with only the touched facility-months.
-    assert incremental.versions(spark, store) == [0, 1]
-    changed = spark.read.parquet(f"{store}/version=1").count()
-    assert 0 < changed <= want.count() + before.count()
-    # Rerunning the same batch changes nothing.
-    incremental.merge_batch(raw, provider, store, new)
-    assert incremental.versions(spark, store) == [0, 1]
