@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import bisect
 import re
+import sys
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from itertools import chain, groupby
@@ -43,7 +44,9 @@ LONGEST_GRAM = 4
 SLOT_BITS = 18
 
 _STARTS = [start for start, _ in SCRIPTS]
-WORDS = re.compile(r"[^\W\d_]+")
+# Signs that count as parts of words but are no letters, such as a raised two or a Roman numeral.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORDS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 def script(word: str) -> str:

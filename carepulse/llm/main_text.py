@@ -1,11 +1,16 @@
 """Extracting the main text of web pages by the distribution of text over their lines.
 
-Markup is stripped to lines: one for each block element, each with the length of its text. Lines of
-navigation, adverts, forms, comments and other page furniture, and lines that consist mostly of
-links, count as empty. Furniture between the text lines of one article or other block is left out, and
-lines of links there belong to the text, so neither ends an article in its middle. The lengths are summed over a sliding window of lines. The article begins
-where the sums surge from nothing towards their highest point and ends where they dive back to
-nothing; all text between these two points is kept.
+Markup is stripped to lines: one for each block element, each with the length of its text. Navigation,
+adverts, forms, comments and other page furniture are left out, so they never part the text around
+them. Where an ``<article>``, or else ``<main>``, holds most of the text, only its lines count. Lines that
+consist mostly of links weigh nothing, unless they stand in an article or between the text lines of a
+block. The lengths are summed over a sliding window of lines. The article begins where the sums surge
+from nothing towards their highest point and ends where they dive back to nothing; all text between
+these two points is kept.
+
+An element is furniture by its kind, or if its class, id or role says so. Some words say it alone.
+Others, such as "share", do so only among words on layout: "share-buttons" is furniture, "share prices"
+is not.
 
 Odd input: NULL html and pages without text give an empty text; elements that are never closed end
 with the page; repeated and NULL page ids are kept row by row; an empty table gives an empty result.
@@ -14,7 +19,9 @@ with the page; repeated and NULL page ids are kept row by row; an empty table gi
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,36 +37,66 @@ HIDDEN = "script style noscript template svg head iframe object select textarea
 INLINE = "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr"
 # Elements around the article, and the words that name such parts in class, id and role.
 FURNITURE = "nav header footer aside form menu dialog"
-FURNITURE_NAME = r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget"
-
-# Elements that hold the lines of a text; what stands between such lines belongs to it.
-BLOCKS = "article section div td"
+FURNITURE_WORDS = "advert advertisement advertising adverts breadcrumb breadcrumbs comments consent cookie cookies disqus footer masthead nav navbar navigation newsletter pagination sidebar sponsored subscribe toolbar"
+# These also have other meanings.
+AMBIGUOUS_WORDS = "ad ads banner comment header menu notice popup promo promoted promotion related replies respond share sharing social sponsor widget"
+LAYOUT_WORDS = "area bar block bottom box button buttons card center col column container fixed form global group holder icons inner item items left link links list mobile module outer page panel post posts reader right row section site slot sticky thread top unit user wrap wrapper"
+# The text's own container can be named after what stands beside it, as in "with-sidebar".
+TEXT_WORDS = "article body content entry has main no story text with without"
+# Elements that hold running text: for them, no single word decides.
+TEXT_BLOCKS = "article blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td"
+
+# Elements that hold the lines of a text.
+BLOCKS = "article main section div td"
 
 _BLOCKS = frozenset(BLOCKS.split())
 _HIDDEN, _INLINE, _FURNITURE = (frozenset(x.split()) for x in (HIDDEN, INLINE, FURNITURE))
+_CERTAIN, _AMBIGUOUS, _LAYOUT, _TEXT, _TEXT_BLOCKS = (
+    frozenset(x.split()) for x in (FURNITURE_WORDS, AMBIGUOUS_WORDS, LAYOUT_WORDS, TEXT_WORDS, TEXT_BLOCKS)
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NAME = re.compile(rf"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"(?:[^"]*[\s_-])?(?:{FURNITURE_NAME})(?:[\s_-][^"]*)?"|'(?:[^']*[\s_-])?(?:{FURNITURE_NAME})(?:[\s_-][^']*)?'|(?:{FURNITURE_NAME})(?=\s|$))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<!\S)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL
 )
 _END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>" + ("|(?=<body[\\s>])" if name == "head" else ""), re.IGNORECASE) for name in _HIDDEN}
 
 
-def text_lines(html: str) -> list[tuple[str, int]]:
-    """The lines of a page with their weight: the length of text outside links, 0 for furniture."""
-    lines: list[tuple[str, int, bool, tuple[int, int]]] = []  # with whether it is furniture, and its article and block
+class Line(NamedTuple):
+    text: str
+    weight: int  # the length of its text outside links, 0 if most of it is links
+    block: int  # the place of the innermost open block
+    article: int  # the place of the outermost open article, 0 outside
+    main: bool
+
+
+def is_furniture(name: str, attributes: str) -> bool:
+    """Whether an element's class, id or role names a part of the page around the text."""
+    for values in _NAMES.findall(attributes):
+        words = {w.lower() for w in _WORD.findall("".join(values))}
+        known = words & (_CERTAIN | _AMBIGUOUS)
+        if known and (words <= known | _LAYOUT or words & _CERTAIN and not words & _TEXT and name not in _TEXT_BLOCKS):
+            return True
+    return False
+
+
+def text_lines(html: str) -> list[Line]:
+    """The lines of a page outside its furniture."""
+    lines: list[Line] = []
     blocks: list[tuple[str, int]] = []  # open blocks, each with its place in the page
+    opened: Counter[str] = Counter()  # how many of each are open
     parts: list[str] = []
-    linked = depth = at = 0
+    linked = depth = at = article_at = 0
     inside = ""  # the element of furniture that the text stands in
-    articles = in_link = 0
+    in_link = False
 
     def end_line():
         nonlocal parts, linked
-        if line := " ".join("".join(parts).split()):
+        if not inside and (line := " ".join("".join(parts).split())):
             weight = len(line) - linked
-            own = next((place for block, place in blocks if block == "article"), 0), blocks[-1][1] if blocks else 0
-            lines.append((line, 0 if inside or 2 * weight < len(line) else weight, bool(inside), own))
+            place = blocks[-1][1] if blocks else 0
+            lines.append(Line(line, weight if 2 * weight >= len(line) else 0, place, article_at, opened["main"] > 0))
         parts, linked = [], 0
 
     def add(raw: str):
@@ -92,58 +129,64 @@ def text_lines(html: str) -> list[tuple[str, int]]:
         end_line()
         if name in _VOID:
             continue
-        in_link = 0
-        left = bool(inside)  # a closing tag of furniture closes no block
+        in_link = False
         if inside:
             if name == inside:
                 depth += -1 if closing else 1
                 inside = inside if depth else ""
-        elif not closing:
+        elif closing:
+            while opened[name]:
+                block, place = blocks.pop()
+                opened[block] -= 1
+                article_at = 0 if place == article_at else article_at
+                if block == name:
+                    break
+        elif name not in ("body", "html", "main") and (name in _FURNITURE and not (name == "header" and article_at) or is_furniture(name, tag[3])):
+            inside, depth = name, 1
+        elif name in _BLOCKS:
+            blocks.append((name, at))
+            opened[name] += 1
             if name == "article":
-                articles += 1
-            elif name not in ("body", "html", "main") and (
-                name in _FURNITURE and not (name == "header" and articles) or _NAME.search(tag[3])
-            ):
-                inside, depth = name, 1
-        elif name == "article":
-            articles = max(0, articles - 1)
-        if name in _BLOCKS and not inside:
-            if not closing:
-                blocks.append((name, at))
-            elif not left and (opened := [i for i, (block, _) in enumerate(blocks) if block == name]):
-                del blocks[opened[-1] :]
+                article_at = article_at or at
     add(html[at:])
     end_line()
-    return joined(lines)
+    return lines
+
+
+def of_the_article(lines: list[Line]) -> list[Line]:
+    """The lines of the element that holds the article, or all if no element says so."""
+    sizes: Counter[int] = Counter()
+    for line in lines:
+        sizes[line.article] += line.weight
+    loose = sizes.pop(0, 0)
+    if sizes:
+        best, size = max(sizes.items(), key=lambda x: (x[1], -x[0]))
+        if 2 * size >= loose:
+            return [line for line in lines if line.article == best]
+    return [line for line in lines if line.main] if sum(line.weight for line in lines if line.main) else lines
 
 
-def joined(lines: list[tuple[str, int, bool, tuple[int, int]]]) -> list[tuple[str, int]]:
-    """Lines and weights, without furniture in the middle of a text; links in a text weigh a little."""
+def weights(lines: list[Line]) -> list[int]:
+    """The weight of each line; lines of links weigh a little in an article and between text lines of their block."""
     first, last = {}, {}
-    for i, (_, weight, _, own) in enumerate(lines):
-        if weight:
-            for place in own:
-                first.setdefault(place, i)
-                last[place] = i
-    out = []
-    for i, (line, weight, furniture, own) in enumerate(lines):
-        within = any(place and first.get(place, i) < i < last.get(place, i) for place in own)
-        if not (furniture and within):
-            out.append((line, weight or int(not furniture and (within or own[0] in first and own[0] > 0))))
-    return out
+    for i, line in enumerate(lines):
+        if line.weight:
+            first.setdefault(line.block, i)
+            last[line.block] = i
+    return [line.weight or int(line.article > 0 or first.get(line.block, i) < i < last.get(line.block, i)) for i, line in enumerate(lines)]
 
 
 def article(html: str | None, window: int = WINDOW) -> str:
     """The text between the surge and the dive around the window with the most text."""
-    lines = text_lines(html or "")
-    weights = [w for _, w in lines]
-    sums = [sum(weights[max(0, i - window + 1) : i + 1]) for i in range(len(weights))]
-    if not any(sums):
+    lines = of_the_article(text_lines(html or ""))
+    own = weights(lines)
+    sums = [sum(own[max(0, i - window + 1) : i + 1]) for i in range(len(own))]
+    if not any(line.weight for line in lines):
         return ""
     peak = sums.index(max(sums))
     surge = next((i + 1 for i in range(peak, -1, -1) if not sums[i]), 0)
     dive = next((i for i in range(peak, len(sums)) if not sums[i]), len(sums))
-    return "\n".join(line for line, weight in lines[surge:dive] if weight)
+    return "\n".join(line.text for line, weight in zip(lines[surge:dive], own[surge:dive]) if weight)
 
 
 def extract(web: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -63,6 +64,18 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def outside(matches: Iterable[re.Match], spans: list[tuple[int, int, int]]) -> list[re.Match]:
+    """The matches that meet no span; both come in order, so each is looked at once."""
+    out, at, reach = [], 0, 0
+    for m in matches:
+        while at < len(spans) and spans[at][0] < m.end():
+            reach = max(reach, spans[at][2])
+            at += 1
+        if reach <= m.start():
+            out.append(m)
+    return out
+
+
 def _above(z: float) -> float:
     """The probability that a standard normal value exceeds ``z``."""
     return math.erfc(z / math.sqrt(2)) / 2
@@ -110,8 +123,7 @@ def scan(docs: DataFrame) -> DataFrame:
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 spans = known_forms(text)
-                free = [m for m in CANDIDATE.finditer(text) if all(e <= m.start() or m.end() <= s for s, _, e in spans)]
-                steps = [(m.start(), m.end(), step_of(m[0])) for m in free]
+                steps = [(m.start(), m.end(), step_of(m[0])) for m in outside(CANDIDATE.finditer(text), spans)]
                 known.append(spans)
                 tested.append([x for x in steps if x[2] is not None])
                 ordinary.append(len(steps) - len(tested[-1]))

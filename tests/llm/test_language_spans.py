@@ -55,3 +55,7 @@ def test_held_out_documents(spark):
     known = spark.read.parquet(f"{folder}/documents.parquet").where("lang IS NOT NULL").select("doc_id", "lang")
     right, total = found.join(known, "doc_id").selectExpr("count_if(lang = lang_pred)", "count(*)").first()
     assert total > 100 and right >= 0.97 * total
+
+
+def test_numerals_are_no_letters():
+    assert ls.WORDS.findall("² ½ Ⅷ 12 _ é漢x²y") == ["é漢x", "y"]
