@@ -58,12 +58,14 @@ def _hash(text: str) -> int:
 def encode(docs: DataFrame) -> DataFrame:
     """Blocks of a language's text: its distinct ``words``, a line each, and ``ids``, their numbers in the order of the text.
 
-    The first word is a full stop, which ends a piece. Numbers take two bytes where that is enough.
+    The first word is a full stop, which ends a piece. Numbers take two bytes where that is enough. The
+    hashes of the words stand beside them, as every later step needs them.
     """
 
     def block(lang: str, numbers: dict[bytes, int], ids: list[np.ndarray]) -> pa.RecordBatch:
-        columns = [b"\n".join(numbers), np.concatenate(ids).astype(_number_type(len(numbers))).tobytes()]
-        return pa.RecordBatch.from_arrays([pa.array([lang]), *(pa.array([c], pa.binary()) for c in columns)], names=["lang", "words", "ids"])
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+        columns = [b"\n".join(numbers), np.concatenate(ids).astype(_number_type(len(numbers))).tobytes(), hashes.tobytes()]
+        return pa.RecordBatch.from_arrays([pa.array([lang]), *(pa.array([c], pa.binary()) for c in columns)], names=["lang", "words", "ids", "hashes"])
 
     def run(batches):
         numbers, ids, held = {}, defaultdict(list), defaultdict(int)
@@ -82,26 +84,26 @@ def encode(docs: DataFrame) -> DataFrame:
     texts = long_rows(docs).select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
     )
-    return stored(texts.mapInArrow(run, "lang string, words binary, ids binary"), "encoded_texts")
+    return stored(texts.mapInArrow(run, "lang string, words binary, ids binary, hashes binary"), "encoded_texts")
 
 
 def _number_type(words: int) -> type:
     return np.uint16 if words <= 1 << 16 else np.int32
 
 
-def _blocks(batches) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
-    """Language, word list and word numbers of each block."""
+def _blocks(batches) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
+    """Language, word list, word numbers and the hashes of the words of each block."""
     for batch in batches:
-        for lang, words, ids in zip(batch.column("lang"), batch.column("words"), batch.column("ids"), strict=True):
+        for lang, words, ids, hashes in zip(*(batch.column(name) for name in ("lang", "words", "ids", "hashes")), strict=True):
             words = pa.array(words.as_py().split(b"\n"), pa.binary()).cast(pa.string())
-            yield lang.as_py(), words, np.frombuffer(ids.as_buffer(), _number_type(len(words)))
+            yield lang.as_py(), words, np.frombuffer(ids.as_buffer(), _number_type(len(words))), np.frombuffer(hashes.as_buffer(), np.uint64)
 
 
 def word_counts(blocks: DataFrame) -> DataFrame:
     """``lang``, ``word`` and ``count``."""
 
     def run(batches):
-        for lang, words, ids in _blocks(batches):
+        for lang, words, ids, _ in _blocks(batches):
             counts = pa.array(np.bincount(ids, minlength=len(words))[1:])
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), words[1:], counts], names=["lang", "word", "count"])
 
@@ -152,8 +154,7 @@ def count_phrases(blocks: DataFrame, lengths: range, frequent: np.ndarray, asked
     """
 
     def run(batches):
-        for lang, words, ids in _blocks(batches):
-            hashes = np.fromiter(map(_hash, words.to_pylist()), np.uint64, len(words))
+        for lang, words, ids, hashes in _blocks(batches):
             seed = np.full(1, _hash(lang), np.uint64)
             single = _extend(seed, hashes)
             known = _passes(frequent, single)
