@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import bisect
 import re
-import sys
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from itertools import chain, groupby
@@ -44,9 +43,16 @@ LONGEST_GRAM = 4
 SLOT_BITS = 18
 
 _STARTS = [start for start, _ in SCRIPTS]
-# Signs that count as parts of words but are no letters, such as a raised two or a Roman numeral.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORDS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+WORDS = re.compile(r"[^\W\d_]+")
+
+
+def has_letter(word: str) -> bool:
+    """Whether a word is more than signs such as a raised two or a fraction."""
+    return word.isalpha() or any(map(str.isalpha, word))
+
+
+def words_of(text: str) -> list[str]:
+    return [word for word in WORDS.findall(text) if has_letter(word)]
 
 
 def script(word: str) -> str:
@@ -85,7 +91,7 @@ def learn(rows: list[tuple[str, str]]) -> Model:
     """Learn from (language, text) pairs. A script belongs to the languages with a hundredth of their words in it."""
     found = defaultdict(Counter)
     for language, text in rows:
-        found[language].update(WORDS.findall(text))
+        found[language].update(words_of(text))
     languages = tuple(sorted(x for x in found if found[x]))
     counts, used = np.zeros((1 << SLOT_BITS, len(languages))), defaultdict(list)
     for i, language in enumerate(languages):
@@ -174,7 +180,7 @@ def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])
 
     def label(texts: list[str], known: WordScores):
-        words = [WORDS.findall(text) if model.languages else [] for text in texts]
+        words = [words_of(text) if model.languages else [] for text in texts]
         lengths = np.array([len(w) for w in words], np.int64)
         labels = viterbi(known.of(words), lengths, switch) if lengths.any() else lengths
         ends = np.cumsum(lengths)
@@ -188,7 +194,7 @@ def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame
             if (own == own[0]).all():
                 spans = [(text.index(ws[0]), text.rindex(ws[-1]) + len(ws[-1]), model.languages[best])]
             else:
-                at = [m.span() for m in WORDS.finditer(text)]
+                at = [m.span() for m in WORDS.finditer(text) if has_letter(m[0])]
                 runs = [[*run] for _, run in groupby(range(len(ws)), own.__getitem__)]
                 spans = [(at[run[0]][0], at[run[-1]][1], model.languages[own[run[0]]]) for run in runs]
             yield model.languages[best], float(letters[best] / letters.sum()), spans

@@ -58,4 +58,4 @@ def test_held_out_documents(spark):
 
 
 def test_numerals_are_no_letters():
-    assert ls.WORDS.findall("² ½ Ⅷ 12 _ é漢x²y") == ["é漢x", "y"]
+    assert ls.words_of("² ½ Ⅷ 12 _ é漢 x²") == ["é漢", "x²"]
