@@ -107,12 +107,11 @@ def member_status(members: DataFrame) -> DataFrame:
 
 
 def _extractor(target_root: str):
-    """mapInPandas body factory: writes 'extracted' members under <target>/<landing folder>/<archive name>/."""
+    """mapInPandas body factory: writes 'extracted' members under <target>/<the archive's path without .zip>/."""
 
     def extract(batches):
         import io
         import os
-        import posixpath
         import uuid
         import zipfile
 
@@ -121,11 +120,9 @@ def _extractor(target_root: str):
         for pdf in batches:
             rows = []
             for path, content, wanted in zip(pdf["path"], pdf["content"], pdf["wanted"]):
-                archive_name = posixpath.basename(path)
-                if archive_name.lower().endswith(".zip"):
-                    archive_name = archive_name[:-4]
-                landing = posixpath.basename(posixpath.dirname(path))  # batches can hold archives of one name
-                base = os.path.realpath(os.path.join(target_root, landing, archive_name))
+                # The whole path, as archives in different folders can share their name.
+                folders = [part for part in path.removesuffix(".zip").split("/") if part not in ("", ".", "..")]
+                base = os.path.realpath(os.path.join(target_root, *folders))
                 zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
                 for member in wanted:
                     dest = os.path.realpath(os.path.join(base, member))
@@ -147,7 +144,7 @@ def expand_archives(landed: DataFrame, target_root: str) -> DataFrame:
     """Unpack every landed ZIP archive safely under ``target_root`` and list members with outcome.
 
     Members are written by executors (atomically, so task retries are harmless) into a folder
-    named after the archive; rejected, skipped and corrupt members are never written.
+    named after the archive's path; rejected, skipped and corrupt members are never written.
     Returns one row per file member: archive_path, member_name, size_bytes, status.
     """
     members = archive_members(landed).cache()

@@ -125,9 +125,20 @@ def test_made_up_expand(made_up, tmp_path):
     assert out[("raw/b=1/bundle.zip", "__MACOSX/pack/._ProviderInfo_2024.csv")] == "skipped"
     assert out[("raw/b=1/crc.zip", "pack/bad.csv")] == "corrupt"
     assert out[("raw/b=1/cut.zip", None)] == "unreadable"
-    assert (tmp_path / "b=1" / "bundle" / "pack" / "ProviderInfo_2024.csv").read_bytes() == b"a\n"
-    assert not (tmp_path / "outside.csv").exists() and not (tmp_path / "b=1" / "bundle" / "__MACOSX").exists()
-    assert not (tmp_path / "b=1" / "crc" / "pack" / "bad.csv").exists()
+    assert (tmp_path / "raw" / "b=1" / "bundle" / "pack" / "ProviderInfo_2024.csv").read_bytes() == b"a\n"
+    assert not (tmp_path / "outside.csv").exists() and not (tmp_path / "raw" / "b=1" / "bundle" / "__MACOSX").exists()
+    assert not (tmp_path / "raw" / "b=1" / "crc" / "pack" / "bad.csv").exists()
+
+
+def test_archives_of_one_name_in_equally_named_folders(spark, tmp_path):
+    rows = []
+    for folder in ("a", "b"):
+        data = io.BytesIO()
+        with zipfile.ZipFile(data, "w") as zf:
+            zf.writestr("x.csv", folder)
+        rows.append((f"{folder}/x/f.zip", data.getvalue()))
+    archives.expand_archives(spark.createDataFrame(rows, "path string, content binary"), str(tmp_path)).collect()
+    assert [(tmp_path / folder / "x" / "f" / "x.csv").read_text() for folder in "ab"] == ["a", "b"]
 
 
 def test_made_up_directory_extracts(made_up):
