@@ -188,6 +188,10 @@ def duplicate_provider_days(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.duplicate_provider_days(silver_daily(spark, folder))
 
 
+def facility_quarter_report(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.facility_quarter_report(silver_daily(spark, folder), silver_provider(spark, folder))
+
+
 def weekday_staffing(spark: SparkSession, folder: str) -> DataFrame:
     daily = silver_daily(spark, folder)
     return analysis.weekday_staffing(daily, silver.build_silver_date(daily))

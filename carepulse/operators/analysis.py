@@ -191,6 +191,36 @@ def weekday_staffing(daily: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def facility_quarter_report(daily: DataFrame, provider: DataFrame) -> DataFrame:
+    """Each facility's quarter: staffing per resident day, weekdays against weekends, and days without a registered nurse.
+
+    Means are unweighted over daily rows. A day counts as without a nurse when the facility had residents and
+    none of its rows for that day has registered nurse hours. Rows are first reduced to facility-days.
+    """
+    hprd, rn = "total_nurse_hours_per_resident_day", "rn_hours_per_resident_day"
+    days = daily.where(_has_id()).groupBy("provider_id", "work_date").agg(
+        *[f(c).alias(f"_{name}_{c}") for c in (hprd, rn) for name, f in (("sum", F.sum), ("count", F.count))],
+        (F.coalesce(F.bool_or(F.col("mds_census") > 0), F.lit(False)) & ~F.coalesce(F.bool_or(F.col("rn_hours") > 0), F.lit(False))).alias("_without_rn"),
+    )
+    weekend = F.weekday("work_date") >= 5
+
+    def mean(c: str, where: Column) -> Column:
+        total, n = (F.sum(F.when(where, F.col(f"_{name}_{c}"))) for name in ("sum", "count"))
+        return F.when(n > 0, total / n)
+
+    quarters = days.groupBy("provider_id", F.year("work_date").alias("year"), F.quarter("work_date").alias("quarter")).agg(
+        F.count("*").alias("days_reported"),
+        mean(hprd, F.lit(True)).alias("avg_hprd"), mean(rn, F.lit(True)).alias("avg_rn_hprd"),
+        mean(hprd, ~weekend).alias("weekday_hprd"), mean(hprd, weekend).alias("weekend_hprd"),
+        F.count_if("_without_rn").alias("days_without_rn"),
+    )
+    names = stored_side(provider.select("provider_id", "provider_name", "state"))
+    return quarters.join(names, "provider_id", "left").select(
+        "provider_id", "year", "quarter", "provider_name", "state",
+        "days_reported", "avg_hprd", "avg_rn_hprd", "weekday_hprd", "weekend_hprd", "days_without_rn",
+    )
+
+
 def provider_month_change(gold: DataFrame) -> DataFrame:
     """Change of staffing per resident day and of total hours against the facility's previous month."""
     w = Window.partitionBy("provider_id").orderBy("year_month")

@@ -308,6 +308,21 @@ SELECT d.day_of_week, count(*) AS daily_rows, avg(total_nurse_hours_per_resident
   avg(rn_hours_per_resident_day) AS avg_rn_hprd, avg(contract_staff_ratio) AS avg_contract_ratio
 FROM silver_daily s JOIN silver_date d ON s.work_date = d.date GROUP BY d.day_of_week"""
 
+FACILITY_QUARTER_REPORT = CURATED_TABLES_CTE + """,
+rows AS (
+  SELECT *, isodow(work_date) > 5 AS weekend, total_nurse_hours_per_resident_day AS hprd
+  FROM silver_daily WHERE provider_id IS NOT NULL AND provider_id <> ''
+), bare AS (
+  SELECT provider_id, work_date FROM rows GROUP BY provider_id, work_date
+  HAVING count(*) FILTER (mds_census > 0) > 0 AND count(*) FILTER (rn_hours > 0) = 0
+)
+SELECT r.provider_id, year(r.work_date)::INT, quarter(r.work_date)::INT, any_value(p.provider_name), any_value(p.state),
+  count(DISTINCT r.work_date), avg(hprd), avg(rn_hours_per_resident_day),
+  avg(hprd) FILTER (NOT weekend), avg(hprd) FILTER (weekend), count(DISTINCT b.work_date)
+FROM rows r LEFT JOIN silver_provider p ON r.provider_id = p.provider_id
+  LEFT JOIN bare b ON r.provider_id = b.provider_id AND r.work_date = b.work_date
+GROUP BY r.provider_id, year(r.work_date), quarter(r.work_date)"""
+
 PROVIDER_MONTH_CHANGE = CURATED_TABLES_CTE + """
 SELECT provider_id, year_month,
   lag(year_month) OVER w AS prev_year_month,

@@ -36,6 +36,7 @@ CASES = {
     "join_coverage": ref.JOIN_COVERAGE,
     "orphan_providers": ref.ORPHAN_PROVIDERS,
     "duplicate_provider_days": ref.DUPLICATE_PROVIDER_DAYS,
+    "facility_quarter_report": ref.FACILITY_QUARTER_REPORT,
     "weekday_staffing": ref.WEEKDAY_STAFFING,
     "provider_month_change": ref.PROVIDER_MONTH_CHANGE,
     "reporting_completeness": ref.REPORTING_COMPLETENESS,
