@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.operators import analysis, dashboard, follow_up, ingest, integrity, profiling, quality, reports, silver
 from carepulse.operators.gold import build_gold_monthly as _gold_from
-from carepulse.plans import extracts, ingest_runs, pipeline, supporting_tables
+from carepulse.plans import checked_gold, extracts, ingest_runs, pipeline, supporting_tables
 from carepulse.session import cut_lineage, lasting_dir, local_path, stored_side, work_dir
 from carepulse.sources import archives, landed
 from carepulse.sources.tables import provider_raw, read_table, staffing_raw
@@ -72,6 +72,12 @@ def build_curated_tables(spark: SparkSession, folder: str, root: str | None = No
     return pipeline.build_curated_tables(staffing_raw(spark, folder), provider_raw(spark, folder), curated_layout(spark, folder, root))
 
 
+def build_checked_gold(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Provider-months from the daily rows that pass the quality checks; the others are kept aside with their reasons."""
+    root = root or lasting_dir(spark, "checked_gold", folder)
+    return checked_gold.build_checked_gold(silver_daily(spark, folder), silver_provider(spark, folder), root)
+
+
 def register_tables(spark: SparkSession, folder: str, root: str | None = None, database: str | None = None) -> DataFrame:
     """Build the curated tables and give them names for SQL; every root has a database of its own by default."""
     build_curated_tables(spark, folder, root)
@@ -255,11 +261,10 @@ def metric_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.metric_readiness(staffing_raw(spark, folder))
 
 
-def metric_sanity(spark: SparkSession, folder: str) -> DataFrame:
-    raw = staffing_raw(spark, folder)
-    daily = silver.build_silver_daily_staffing(raw)
-    gold = _gold_from(daily, silver_provider(spark, folder))
-    return quality.metric_sanity(raw, daily, silver.staffing_rejects(raw), gold)
+def metric_sanity(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the daily and gold tables and report the checks counted on the way."""
+    _, gold, counts = pipeline.store_facts(staffing_raw(spark, folder), provider_raw(spark, folder), curated_layout(spark, folder, root))
+    return quality.metric_sanity(gold, counts)
 
 
 def relanded_file_impact(spark: SparkSession, folder: str) -> DataFrame:

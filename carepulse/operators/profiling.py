@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from carepulse.functions import number_or_null, number_or_zero, parse_work_date, round_half_away, strip_ws
 from carepulse.functions.dates import SERIAL_EPOCH, SERIAL_MAX, SERIAL_MIN, work_date_text
 from carepulse.schemas import METRIC_ROLES, ROLE_TOTAL_COLUMNS
+from carepulse.session import stored_side
+
 # Texts read as a missing value when profiling (after stripping outer whitespace).
 MISSING_WORDS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan"]
 
@@ -63,15 +65,16 @@ def profile_missing(raw: DataFrame, words: Sequence[str] = MISSING_WORDS) -> Dat
 def profile_duplicates(raw: DataFrame, key: Sequence[str] = ("PROVNUM", "WorkDate")) -> DataFrame:
     """Surplus records by whole record and by facility and work date; NULLs compare equal.
 
-    Equal records are counted first, and those counts then by key, so the table is read once and a
-    facility with many repeated records is collapsed before the shuffle.
+    Only a hash of each record is shuffled at first. Whole records are compared where hashes repeat, so
+    the counts are exact.
     """
-    records = raw.groupBy(*[_q(c) for c in source_columns(raw)]).agg(F.count("*").alias("_n"))
-    keys = records.groupBy(*[_q(c) for c in key]).agg(F.sum("_n").alias("_n"), F.count("*").alias("_r"))
-    total = F.coalesce(F.sum("_n"), F.lit(0))
-    return keys.agg(
-        (total - F.coalesce(F.sum("_r"), F.lit(0))).alias("duplicate_rows"), (total - F.count("*")).alias("duplicate_keys")
-    )
+    columns = [_q(c) for c in source_columns(raw)]
+    hashed = raw.select(*columns, F.xxhash64(*columns).alias("_hash"))
+    repeated = stored_side(hashed.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash"))
+    records = hashed.join(repeated, "_hash", "left_semi").groupBy(*columns).agg(F.count("*").alias("_n"))
+    keys = raw.groupBy(*[_q(c) for c in key]).agg(F.count("*").alias("_n"))
+    surplus = F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))
+    return records.agg(surplus.alias("duplicate_rows")).crossJoin(keys.agg(surplus.alias("duplicate_keys")))
 
 
 def profile_dates(raw: DataFrame, column: str = "WorkDate", share: float = 0.8) -> DataFrame:

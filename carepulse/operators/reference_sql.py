@@ -146,6 +146,23 @@ BUILD_SILVER_PROVIDER = CURATED_TABLES_CTE + "\nSELECT * FROM silver_provider"
 BUILD_SILVER_DATE = CURATED_TABLES_CTE + "\nSELECT * FROM silver_date"
 BUILD_GOLD_MONTHLY = CURATED_TABLES_CTE + "\nSELECT * FROM gold"
 
+# Provider-months over the daily rows without a fault, one of equal rows.
+BUILD_CHECKED_GOLD = "WITH " + ",".join([_CURRENT, _FLAGS, _TYPED, _DAILY, _PROVIDER]) + """,
+different AS (SELECT *, count(*) AS n FROM silver_daily GROUP BY ALL),
+judged AS (
+  SELECT *, coalesce(provider_id, '') = '' OR mds_census IS NULL OR mds_census < 0 OR isinf(mds_census)
+    OR least(rn_hours, lpn_hours, cna_hours, rn_contract_hours, lpn_contract_hours, cna_contract_hours) < 0
+    OR greatest(rn_hours, lpn_hours, cna_hours, rn_contract_hours, lpn_contract_hours, cna_contract_hours) = 'inf'::DOUBLE
+    OR coalesce(contract_staff_ratio > 1, false) AS faulty
+  FROM different
+),
+accepted AS (SELECT * FROM judged WHERE NOT faulty),""" + _GOLD.replace("silver_daily", "accepted") + """,
+rejected AS (
+  SELECT provider_id, year_month, sum(n - CASE WHEN faulty THEN 0 ELSE 1 END)::BIGINT AS rejected_rows
+  FROM judged GROUP BY ALL
+)
+SELECT gold.*, rejected_rows FROM gold JOIN rejected USING (provider_id, year_month)"""
+
 STAFFING_REJECTS = (
     "WITH " + _CURRENT + f"\nSELECT source_file, PROVNUM, WorkDate, 'unparsed_work_date' AS reason "
     f"FROM current_raw WHERE {_date('WorkDate')} IS NULL"

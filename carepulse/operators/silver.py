@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions import (
@@ -58,15 +58,17 @@ def role_total_fallbacks(records: DataFrame, roles: Sequence[str] = METRIC_ROLES
     return {role: bool((row[f"t_{role}"] or 0.0) == 0.0 and (row[f"p_{role}"] or 0.0) > 0.0) for role in roles}
 
 
-def daily_rows(records: DataFrame, fallbacks: dict[str, bool] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def daily_rows(
+    records: DataFrame, fallbacks: dict[str, bool] | None = None, keep: Sequence[str] = (), seen: Observation | None = None
+) -> DataFrame:
     """Typed daily rows from raw staffing records, one per record whose work date parses.
 
     ``fallbacks`` says per role whether the total column is replaced by employed plus
     contracted hours (see role_total_fallbacks); by default no role is. Columns named in
-    ``keep`` are carried through after the daily columns.
+    ``keep`` are carried through after the daily columns. ``seen`` counts the records and those
+    dropped for their date, while the rows are written.
     """
     require_columns(records, REQUIRED_STAFFING_COLUMNS, "staffing input")
-    records = records
     fallbacks = fallbacks or {}
     role_hours = {}
     for role in METRIC_ROLES:
@@ -85,7 +87,11 @@ def daily_rows(records: DataFrame, fallbacks: dict[str, bool] | None = None, kee
         rn.alias("rn_hours"), lpn.alias("lpn_hours"), cna.alias("cna_hours"),
         rn_c.alias("rn_contract_hours"), lpn_c.alias("lpn_contract_hours"), cna_c.alias("cna_contract_hours"),
         *[F.col(f"`{c}`") for c in extra],
-    ).where(F.col("work_date").isNotNull())
+    )
+    if seen:
+        unread = F.count_if(F.col("work_date").isNull())
+        typed = typed.observe(seen, F.count(F.lit(1)).alias("current_records"), unread.alias("dropped_records"))
+    typed = typed.where(F.col("work_date").isNotNull())
 
     cal = calendar_columns("work_date")
     total = F.col("rn_hours") + F.col("lpn_hours") + F.col("cna_hours")
@@ -134,7 +140,9 @@ def current_landing_fallbacks(raw: DataFrame, profile: DataFrame, latest: DataFr
     return role_total_fallbacks(current_batch(raw, latest=latest), zero) if zero else {}
 
 
-def build_silver_daily_staffing(raw: DataFrame, role_total_fallback: bool = True) -> DataFrame:
+def build_silver_daily_staffing(
+    raw: DataFrame, role_total_fallback: bool = True, keep: Sequence[str] = (), seen: Observation | None = None
+) -> DataFrame:
     """The daily staffing table from raw staffing records.
 
     Keeps the current landing of each file, types every field without throwing, applies the
@@ -142,14 +150,14 @@ def build_silver_daily_staffing(raw: DataFrame, role_total_fallback: bool = True
     records. One small aggregate pass (one row per landing) decides the current batches and
     which role totals sum to zero; only then, and only for such roles, a second pass sums their
     employed and contracted hours. The fact rows are typed in a single scan with the batch
-    choice joined into it.
+    choice joined into it. ``keep`` and ``seen`` are those of daily_rows.
     """
-    cols = [c for c in raw.columns if c not in ("source_file", "batch_id")]
+    cols = [c for c in raw.columns if c in keep or c not in ("source_file", "batch_id")]
     profile = stored_side(landing_profile(raw))
     latest = stored_side(latest_landings(profile))
     fallbacks = current_landing_fallbacks(raw, profile, latest) if role_total_fallback else {}
     current = current_batch(raw, latest=latest)
-    return daily_rows(current.select(*cols), fallbacks).select(*DAILY_COLUMNS)
+    return daily_rows(current.select(*cols), fallbacks, keep, seen).select(*DAILY_COLUMNS, *keep)
 
 
 def staffing_rejects(raw: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ CASES = {
     "build_silver_provider": ref.BUILD_SILVER_PROVIDER,
     "build_silver_date": ref.BUILD_SILVER_DATE,
     "build_gold_monthly": ref.BUILD_GOLD_MONTHLY,
+    "build_checked_gold": ref.BUILD_CHECKED_GOLD,
     "staffing_rejects": ref.STAFFING_REJECTS,
     "employed_hours": ref.EMPLOYED_HOURS,
     "report_hours_by_state_month": ref.REPORT_HOURS_BY_STATE_MONTH,
