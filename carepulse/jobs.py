@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import analysis, dashboard, follow_up, ingest, integrity, profiling, quality, reports, silver
+from carepulse.operators import analysis, dashboard, follow_up, forecast, ingest, integrity, profiling, quality, reports, silver
 from carepulse.operators.gold import build_gold_monthly as _gold_from
 from carepulse.plans import checked_gold, extracts, ingest_runs, pipeline, supporting_tables
 from carepulse.session import cut_lineage, lasting_dir, local_path, stored_side, work_dir
@@ -398,3 +398,7 @@ def contract_reliance_trend(spark: SparkSession, folder: str, share: float = 0.2
 
 def staffing_outlier_days(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
     return follow_up.staffing_outlier_days(silver_daily(spark, folder), factor)
+
+
+def forecast_staffing(spark: SparkSession, folder: str, horizon: int = 14, as_of=None) -> DataFrame:
+    return forecast.forecast_staffing(silver_daily(spark, folder), horizon, as_of)
