@@ -104,7 +104,7 @@ def test_folder_names_are_taken_literally(spark, tmp_path):
 
 
 def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
-    for name in ("source_listing", "ingest_manifest", "staffing_daily_raw"):
+    for name in ("source_listing", "ingest_manifest", "source_file_bytes", "staffing_daily_raw"):
         table = read_table(spark, sf001, name)
         table = table.where(F.col("PROVNUM") < "1") if name == "staffing_daily_raw" else table
         table.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
@@ -115,7 +115,9 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
     for epoch, part in enumerate(parts):
         listing_stream.process_batch(state, manifest, spark.read.parquet(str(part)), epoch)
     late = listing_stream.apply_complete_runs(spark, state, manifest, final=True)
-    whole = listing_stream.stream_ingest_listing(spark, str(tmp_path))
+    whole = listing_stream.stream_ingest_listing(spark, str(tmp_path), f"{tmp_path}/zone")
+    copied = {x.read_bytes() for x in (tmp_path / "zone" / "raw").rglob("*") if x.is_file() and x.suffix != ".crc"}
+    assert copied and copied <= {bytes(r.content) for r in read_table(spark, sf001, "source_file_bytes").collect() if r.content is not None}
     want = normalized(jobs.replay_ingest_runs(spark, sf001).collect())
     assert normalized(late.select(*whole.columns).collect()) == want
     assert normalized(whole.collect()) == want
