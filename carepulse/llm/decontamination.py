@@ -5,7 +5,10 @@ an excerpt of that length is found wherever it begins. If a passage of n charact
 with at most e edits, the two share at least n + 1 - q - q * e character q-grams, and these lie in a
 band of neighbouring diagonals (position in the document less position in the item). Shared q-grams
 are counted in overlapping diagonal bands; only passages that reach the bound are verified, by
-alignment within the band.
+alignment within the band. A q-gram that repeats the one before it, as in a long run of one character,
+is left out of the items' side and of the bound, so that two such runs don't meet in every place.
+
+The documents are searched for a large benchmark in parts, one after another.
 
 Letters of either case are equal and any white space equals a space.
 
@@ -24,14 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm.tables import documents, id_and_text
+from carepulse.session import stored_side, work_dir
 from carepulse.sources.tables import read_table
 
 Q = 10
 PASSAGE = 100
 # Edits allowed for each character of a passage.
 EDIT_SHARE = 0.07
-# Every task holds the whole benchmark, so its size is checked: this many characters at most.
-BENCHMARK_CHARS = 50_000_000
+# About this many characters of the benchmark are searched for at a time; every task holds them.
+PART_CHARS = 5_000_000
 # Documents are read together in runs of about this many characters.
 RUN_CHARS = 1 << 20
 TABLE_BITS = 22
@@ -86,14 +90,25 @@ class Benchmark:
         self.ids = [i for i, _ in items]
         self.texts = [codes(text) for _, text in items]
         hashes = [gram_hashes(text) for text in self.texts]
-        every = np.concatenate([*hashes, np.zeros(0, np.uint32)])
+        places = [np.flatnonzero(np.append(True, h[1:] != h[:-1])[: len(h)]) for h in hashes]
+        every = np.concatenate([*(h[at] for h, at in zip(hashes, places, strict=True)), np.zeros(0, np.uint32)])
         order = np.argsort(every, kind="stable")
         self.hashes = every[order]
-        self.item = np.repeat(np.arange(len(items)), [len(h) for h in hashes])[order]
-        self.offset = np.concatenate([*(np.arange(len(h)) for h in hashes), np.zeros(0, np.int64)])[order]
+        self.item = np.repeat(np.arange(len(items)), [len(at) for at in places])[order]
+        self.offset = np.concatenate([*places, np.zeros(0, np.int64)])[order]
+        self.bounds = [self.bound(len(text), at) for text, at in zip(self.texts, places, strict=True)]
+        self.least = np.array([bound.min(initial=1 << 30) for bound in self.bounds])
         self.seen = np.zeros(1 << TABLE_BITS, bool)
         self.seen[self.hashes >> np.uint32(32 - TABLE_BITS)] = True
 
+    @staticmethod
+    def bound(length: int, places: np.ndarray) -> np.ndarray:
+        """For the passage from each start of an item, the fewest indexed q-grams that a copy shares with it."""
+        size = min(PASSAGE, length)
+        starts = np.arange(length - size + 1 if length >= Q else 0)
+        indexed = np.searchsorted(places, starts + size - Q, "right") - np.searchsorted(places, starts)
+        return np.maximum(1, indexed - Q * int(size * EDIT_SHARE))
+
     def shared(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Position, item and offset in the item of every q-gram that the text shares with the benchmark."""
         hashes = gram_hashes(text)
@@ -111,7 +126,7 @@ class Benchmark:
         grams = np.unique(offsets)
         starts = np.arange(max(0, grams[0] + Q - size), min(len(item) - size, grams[-1]) + 1)
         inside = np.searchsorted(grams, starts + size - Q, "right") - np.searchsorted(grams, starts)
-        starts = starts[inside >= max(1, size + 1 - Q - Q * edits)]
+        starts = starts[inside >= self.bounds[number][starts]]
         if not len(starts):
             return
         read = lambda at: np.where((at >= 0) & (at < len(text)), text[at.clip(0, len(text) - 1)], 0)
@@ -148,7 +163,7 @@ class Benchmark:
         found: dict[tuple[int, int, int], int] = {}
         before = set()
         for first, size in zip(starts.tolist(), sizes.tolist(), strict=True):
-            if size < 1 + PASSAGE - Q - Q * int(PASSAGE * EDIT_SHARE) and len(self.texts[item[order[first] % len(at)]]) >= PASSAGE:
+            if size < self.least[item[order[first] % len(at)]]:
                 continue
             rows = order[first : first + size] % len(at)
             # Most passages lie in two bands with the same q-grams.
@@ -167,17 +182,8 @@ class Benchmark:
         return [tuple(x) for x in joined]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per benchmark passage in a document: ``doc_id``, ``item_id``, ``start``, ``end``, ``edits``.
-
-    Positions are code points of the document. As edits are allowed, they can take in a few characters
-    beside an excerpt, up to about twice the allowed edits. ``benchmark`` has ``item_id`` and ``text``.
-    """
-    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
-    size = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    if size > BENCHMARK_CHARS:
-        raise ValueError(f"the benchmark has {size} characters; split it into parts of {BENCHMARK_CHARS} at most")
-    rows = [tuple(r) for r in items.collect()]
+def _search(docs: DataFrame, rows: list[tuple[int, str]]) -> DataFrame:
+    """The passages of some benchmark items in all documents."""
     names = ["doc_id", "item_id", "start", "end", "edits"]
 
     def run(batches):
@@ -208,6 +214,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return id_and_text(docs).mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
+def find_leaks(docs: DataFrame, benchmark: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """One row per benchmark passage in a document: ``doc_id``, ``item_id``, ``start``, ``end``, ``edits``.
+
+    Positions are code points of the document. As edits are allowed, they can take in a few characters
+    beside an excerpt, up to about twice the allowed edits. ``benchmark`` has ``item_id`` and ``text``. Of
+    its texts, one part of about ``part_chars`` characters at a time passes through the driver.
+    """
+    spark = docs.sparkSession
+    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
+    size = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    parts = size // part_chars + 1
+    dealt = stored_side(items.withColumn("part", F.monotonically_increasing_id() % parts))
+    path = work_dir(spark, "benchmark_leaks")
+    for part in range(parts):
+        rows = [tuple(r) for r in dealt.where(F.col("part") == part).drop("part").collect()]
+        found = _search(docs, rows)
+        found.write.mode("append").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without a benchmark passage, with all their columns."""
     gone = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_gone")).distinct()

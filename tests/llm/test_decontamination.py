@@ -55,6 +55,24 @@ def test_planted_passages(spark):
     assert dc.find_leaks(docs.limit(0), benchmark).count() == dc.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_benchmark_in_parts(spark):
+    items = [(i, prose(40)) for i in range(12)]
+    docs = spark.createDataFrame([(i, f"{prose(50)} {text} {prose(9)}") for i, text in items], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = [sorted(dc.find_leaks(docs, benchmark, chars).collect()) for chars in (dc.PART_CHARS, 500)]
+    assert found[0] == found[1] and [(r.doc_id, r.item_id) for r in found[0]] == [(i, i) for i in range(12)]
+
+
+def test_long_runs_of_one_character():
+    before, after = prose(40), prose(40)
+    known = dc.Benchmark([(1, before + "-" * 50_000 + after), (2, prose(40) + " " * 120 + prose(40))])
+    text = dc.codes(prose(20) + "-" * 50_000 + prose(20))
+    assert len(known.shared(text)[0]) < 2 * len(text)
+    for excerpt in (before[-60:] + "-" * 60, "-" * 60 + after[:60], edited("-" * 50 + after[:70], 2)):
+        assert {n for n, *_ in known.leaks(dc.codes(f"{prose(20)} {excerpt} {prose(20)}"))} == {0}
+    assert not known.leaks(dc.codes(prose(200)))
+
+
 def test_excerpts_from_every_place():
     item = prose(60)[:233]
     known = dc.Benchmark([(1, prose(40)), (2, item)])
