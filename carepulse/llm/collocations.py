@@ -12,7 +12,7 @@ phrase is as frequent.
 
 The texts are read once and kept in blocks of word numbers with the block's own word list. Which phrases
 to look for reaches the tasks as a filter of fixed size. It can let others pass, which costs time only,
-as every count is exact and phrases are compared as text.
+as every count is exact and phrases and their first words are compared as text.
 
 Odd input: a NULL language is ``und``; NULL and empty texts have no words; repeated rows count each time;
 a language without frequent phrases has no rows; an empty table gives an empty result.
@@ -194,9 +194,12 @@ def count_phrases(blocks: DataFrame, lengths: range, frequent: np.ndarray, asked
 def grow(blocks: DataFrame, first: DataFrame, frequent: np.ndarray, min_count: int) -> DataFrame:
     """All frequent phrases of several words that begin with the words ``first``: ``lang``, ``phrase``, ``count``."""
     level, starts, levels = first, phrase_filter(first), []
+    begins = first.select("lang", F.col("phrase").alias("begin"))
     for length in range(2, LONGEST + 1):
-        counted = count_phrases(blocks, range(length, length + 1), frequent, phrase_filter(level), starts)
-        level = stored(counted.where(F.col("count") >= min_count).select("lang", "phrase", "count"), "phrases")
+        counted = count_phrases(blocks, range(length, length + 1), frequent, phrase_filter(level), starts).where(F.col("count") >= min_count)
+        # The filter lets a few other first words pass; their phrases belong to another wave.
+        own = counted.withColumn("begin", F.substring_index("phrase", " ", 1)).join(begins, ["lang", "begin"], "left_semi")
+        level = stored(own.select("lang", "phrase", "count"), "phrases")
         if level.isEmpty():
             break
         levels.append(level)

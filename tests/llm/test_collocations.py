@@ -63,3 +63,15 @@ def test_a_phrase_passes_the_filter_made_from_it(spark):
     packed = co.phrase_filter(phrases)
     hashes = [co.reduce(co._extend, map(co._hash, p), co._hash("x")) for p in (["a", "b"], ["c"], ["b", "a"])]
     assert list(co._passes(packed, co.np.array(hashes, co.np.uint64))) == [True, True, False]
+
+
+def test_a_phrase_of_two_waves_is_ranked_once(spark):
+    # Two words that share a place in the filter: the rare one is tried first, the frequent one later.
+    place, number = {}, 0
+    while (at := co._extend(co._hash("x"), co._hash(f"w{number}")) >> (64 - co.FILTER_BITS)) not in place:
+        place[at] = f"w{number}"
+        number += 1
+    rare, frequent = place[at], f"w{number}"
+    rows = [(f"{rare} a", "x")] * 20 + [(f"{frequent} b", "x")] * 200
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert sorted(tuple(r) for r in co.mine(docs, 12).collect()) == sorted(by_counting(rows, 12, 2000))
