@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions import file_name_of
 from carepulse.operators.silver import daily_rows, hours_or_zero
-from carepulse.schemas import DAILY_COLUMNS, METRIC_ROLES
+from carepulse.schemas import DAILY_COLUMNS, METRIC_ROLES, REQUIRED_STAFFING_COLUMNS
 from carepulse.session import stored_side, path_exists, work_dir
 from carepulse.sources.tables import read_table_stream
 
@@ -39,6 +39,12 @@ class DailyStreamState:
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
+# What the daily rows are made from; the other columns are not kept.
+KEPT_COLUMNS = [*REQUIRED_STAFFING_COLUMNS, *(f"Hrs_{role}{part}" for role in METRIC_ROLES for part in ("", "_emp", "_ctr"))]
+# A task that writes fewer files than this at once need not sort its rows by file first.
+OPEN_FILES = 100
+
+
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     """Replace exactly the partitions present in ``df`` (per-write option, no session flag)."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
@@ -104,8 +110,10 @@ def store_flags(spark: SparkSession, state: DailyStreamState, flags: dict[str, b
 def ingest_batch(state: DailyStreamState, batch: DataFrame, epoch: int) -> tuple[DataFrame, dict, bool]:
     """Store a micro-batch's records and sums; returns (touched files, new flags, flags changed)."""
     spark = batch.sparkSession
-    records = batch.withColumn("_file_name", file_name_of("source_file")).withColumn("_epoch", F.lit(epoch))
-    _overwrite_partitions(records.drop("source_file"), state.raw, "_file_name", "batch_id", "_epoch")
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
+    kept = [c for c in batch.columns if c in KEPT_COLUMNS]
+    records = batch.select(*kept, "batch_id", file_name_of("source_file").alias("_file_name"), F.lit(epoch).alias("_epoch"))
+    _overwrite_partitions(records, state.raw, "_file_name", "batch_id", "_epoch")
     _overwrite_partitions(_batch_sums(records).withColumn("_epoch", F.lit(epoch)), state.sums, "_epoch")
 
     flags = role_flags(current_batches(spark, state))

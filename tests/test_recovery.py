@@ -101,3 +101,11 @@ def test_refresh_reports_changes_and_empties_months(spark, tmp_path):
     stored = _files(tmp_path)
     assert incremental.refresh_tables(raw, provider, str(tmp_path), "2").count() == 0
     assert _files(tmp_path) == stored
+
+
+def test_stream_keeps_only_what_daily_rows_need(spark, tmp_path):
+    state = daily_stream.DailyStreamState(str(tmp_path / "state"))
+    b1 = spark.createDataFrame(BATCH1, SCHEMA)
+    daily_stream.process_batch(state, b1.withColumn("PROVNAME", F.lit("a long name")), 0)
+    assert set(spark.read.parquet(state.raw).columns) == {*COLS, "_file_name", "batch_id", "_epoch"}
+    assert normalized(daily_stream.read_daily(spark, state).collect()) == normalized(build_silver_daily_staffing(b1).collect())
