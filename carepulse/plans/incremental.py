@@ -81,6 +81,16 @@ def affected_keys(raw_upto: DataFrame, touched_files: DataFrame) -> DataFrame:
     ).where(F.col("year_month").isNotNull()).distinct()
 
 
+def gold_of(keys: DataFrame, daily: DataFrame, provider: DataFrame) -> DataFrame:
+    """The gold rows of the facility-months ``keys``.
+
+    They are picked after the rollup: the keys can be too many to broadcast, and then the daily rows
+    would be shuffled to meet them.
+    """
+    gold = build_gold_monthly(daily, provider)
+    return gold.join(keys, [gold[c].eqNullSafe(keys[c]) for c in KEY], "left_semi")
+
+
 def upsert_gold(spark: SparkSession, path: str, fresh: DataFrame, keys: DataFrame | None) -> list[str]:
     """Make the stored gold table equal ``fresh`` within ``keys`` (facility-months; None = all).
 
@@ -124,7 +134,7 @@ def merge_batch(raw: DataFrame, provider: DataFrame, path: str, new_batch: str)
     else:
         touched = profile.where(F.col("_batch") == new_batch).select(F.col("_file_name").alias("_f")).distinct()
         keys = stored_side(affected_keys(upto_raw, touched))
-        fresh = build_gold_monthly(daily.join(keys, [daily[c].eqNullSafe(keys[c]) for c in KEY], "left_semi"), provider)
+        fresh = gold_of(keys, daily, provider)
     upsert_gold(spark, path, fresh, keys)
     return read_gold(spark, path)
 

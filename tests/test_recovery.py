@@ -109,3 +109,12 @@ def test_stream_keeps_only_what_daily_rows_need(spark, tmp_path):
     daily_stream.process_batch(state, b1.withColumn("PROVNAME", F.lit("a long name")), 0)
     assert set(spark.read.parquet(state.raw).columns) == {*COLS, "_file_name", "batch_id", "_epoch"}
     assert normalized(daily_stream.read_daily(spark, state).collect()) == normalized(build_silver_daily_staffing(b1).collect())
+
+
+def test_gold_of_chosen_facility_months(spark):
+    daily = build_silver_daily_staffing(spark.createDataFrame([*BATCH1, ("raw/batch_id=1/t.csv", "1", None, "20240401", "10", "1", "1", "0")], SCHEMA))
+    keys = spark.createDataFrame([("A", "2024-04"), (None, "2024-04"), ("C", "2024-05")], "provider_id string, year_month string")
+    found = incremental.gold_of(keys, daily, _provider(spark))
+    assert {(r.provider_id, r.total_nurse_hours) for r in found.collect()} == {("A", 11.0), (None, 1.0)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftSemi") < plan.index("Aggregate")  # the rollup lies below the choice
