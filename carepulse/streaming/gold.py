@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carepulse.operators.gold import build_gold_monthly
 from carepulse.operators.silver import build_silver_provider
-from carepulse.plans.incremental import KEY, read_gold, upsert_gold
+from carepulse.plans.incremental import KEY, gold_of, read_gold, upsert_gold
 from carepulse.session import stored_side, path_exists, work_dir
 from carepulse.sources.tables import provider_raw, read_table_stream
 from carepulse.streaming import daily as daily_stream
@@ -45,8 +45,7 @@ def process_batch(state, store: str, provider: DataFrame, batch: DataFrame, epoc
         upsert_gold(spark, store, build_gold_monthly(daily, provider), None)
     else:
         keys = stored_side(old_keys.unionByName(_daily_keys(spark, state, touched)).distinct())
-        scoped = daily.join(keys, [daily[c].eqNullSafe(keys[c]) for c in KEY], "left_semi")
-        upsert_gold(spark, store, build_gold_monthly(scoped, provider), keys)
+        upsert_gold(spark, store, gold_of(keys, daily, provider), keys)
     daily_stream.store_flags(spark, state, flags)
 
 
