@@ -142,8 +142,10 @@ def merge_batch(raw: DataFrame, provider: DataFrame, path: str, new_batch: str)
 def changed_months(fresh: DataFrame, old: DataFrame) -> list[str]:
     """Months whose rows differ between two tables, repeated rows counted; one digest per month is compared."""
     def digest(df: DataFrame, name: str) -> DataFrame:
-        rows = F.xxhash64(*df.columns).cast("decimal(38,0)"), F.xxhash64(F.lit(1), *df.columns).cast("decimal(38,0)")
-        return df.groupBy(MONTH).agg(F.struct(F.count("*"), *map(F.sum, rows)).alias(name))
+        # Each hash is added up in two halves, which fit a long for two billion rows of a month.
+        hashes = F.xxhash64(*df.columns).alias("a"), F.xxhash64(F.lit(1), *df.columns).alias("b")
+        halves = [F.sum(half) for h in "ab" for half in (F.shiftright(h, 32), F.col(h).bitwiseAND(0xFFFFFFFF))]
+        return df.select(MONTH, *hashes).groupBy(MONTH).agg(F.struct(F.count("*"), *halves).alias(name))
 
     both = digest(fresh, "new").join(digest(old, "old"), MONTH, "full")
     return sorted(m for (m,) in both.where(~F.col("new").eqNullSafe(F.col("old"))).select(MONTH).collect())
