@@ -39,6 +39,9 @@ TOP = 2000
 # Part of the frequent words' occurrences that is tried as first words up to the end of each wave.
 WAVES = (0.25, 1.0)
 BLOCK_WORDS = 1 << 18
+# A task holds this many blocks at once when it reads them, and passes on about so many bytes, but a block at least.
+GROUP_BLOCKS = 4
+BATCH_BYTES = 1 << 20
 FILTER_BITS = 22
 
 # A-Z become small letters, and the marks that end a piece of text a full stop.
@@ -55,6 +58,12 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode())
 
 
+def _few_blocks(df: DataFrame) -> DataFrame:
+    """Have Python workers get about ``BATCH_BYTES`` at once: a task's blocks together would fill several times their size."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
+
 def encode(docs: DataFrame) -> DataFrame:
     """Blocks of a language's text: its distinct ``words``, a line each, and ``ids``, their numbers in the order of the text.
 
@@ -81,10 +90,11 @@ def encode(docs: DataFrame) -> DataFrame:
         for lang, own in numbers.items():
             yield block(lang, own, ids[lang])
 
-    texts = long_rows(docs).select(
+    texts = _few_blocks(long_rows(docs)).select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
     )
-    return stored(texts.mapInArrow(run, "lang string, words binary, ids binary, hashes binary"), "encoded_texts")
+    blocks = texts.mapInArrow(run, "lang string, words binary, ids binary, hashes binary")
+    return stored(blocks, "encoded_texts", **{"parquet.block.row.count.limit": GROUP_BLOCKS})
 
 
 def _number_type(words: int) -> type:

@@ -58,6 +58,17 @@ def test_tables_without_phrases(spark):
     assert co.mine(docs).count() == co.mine(docs.limit(0)).count() == 0
 
 
+def test_a_task_holds_few_blocks_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield co.pa.RecordBatch.from_arrays([co.pa.array([batch.num_rows]), co.pa.array([batch.nbytes])], names=["blocks", "bytes"])
+
+    docs = spark.range(0, 12, 1, 1).selectExpr("repeat('a b c d ', 65536) AS text", "'x' AS lang")
+    found = co.encode(docs).mapInArrow(sizes, "blocks long, bytes long").collect()
+    assert sum(r.blocks for r in found) == 12
+    assert max(r.bytes for r in found) < 2 << 20
+
+
 def test_a_phrase_passes_the_filter_made_from_it(spark):
     phrases = spark.createDataFrame([("x", "a b"), ("x", "c")], "lang string, phrase string")
     packed = co.phrase_filter(phrases)
